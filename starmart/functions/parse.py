@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from starmart.functions.text import _col, is_blank
 
 # An optionally signed whole number.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number with a dot as the decimal point.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Month/day/year hour:minute AM|PM, as written by the order system.
-MONTH_FIRST_12H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (AM|PM)$"
+MONTH_FIRST_12H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (AM|PM)\z"
 # ISO date, alone or followed by a space or 'T' and a time of day.
-ISO_DATE_PREFIX = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+ISO_DATE_PREFIX = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
 
 
 def parse_whole_number(c: Column | str, dtype: str = "int") -> Column:

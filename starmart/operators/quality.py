@@ -41,7 +41,7 @@ def distinct_per_column(df: DataFrame, keys: Mapping[str, Column], name_col: str
     """
     arr = F.array(*[F.struct(F.lit(n).alias("c"), k.alias("v")) for n, k in keys.items()])
     pairs = df.select(F.explode(arr).alias("_p")).select("_p.c", "_p.v")
-    counted = pairs.groupBy("c", "v").agg().groupBy("c").agg(F.count(F.lit(1)).cast("bigint").alias(value_col))
+    counted = pairs.distinct().groupBy("c").agg(F.count(F.lit(1)).cast("bigint").alias(value_col))
     names = df.sparkSession.createDataFrame([(n,) for n in keys], "c string")
     return (
         names.join(counted, "c", "left")

@@ -1,0 +1,60 @@
+"""A Parquet table replaced by whole versions, with a log of applied batches.
+
+Each merge writes the complete new state into a fresh version folder and only
+then appends one log row per applied batch, naming that version.  A reader
+takes the highest committed version, so a merge stopped before its log append
+leaves the previous state current, and its half-written folder is simply
+overwritten by the retry.  A batch already in the log is skipped, which makes
+reruns and stream replays change nothing.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+LOG_SCHEMA = StructType([StructField("batch", StringType()), StructField("version", LongType())])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.log_path = os.path.join(root, "_batches")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except Exception:
+            return None
+
+    def current_version(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg(F.max("version")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def applied(self) -> set[str]:
+        """Batch ids already merged (one small row per batch, not per data row)."""
+        log = self._log()
+        return set() if log is None else {r[0] for r in log.select("batch").distinct().collect()}
+
+    def version_path(self, version: int) -> str:
+        return os.path.join(self.root, f"v{version:08d}")
+
+    def read(self) -> DataFrame | None:
+        v = self.current_version()
+        return None if v is None else self.spark.read.parquet(self.version_path(v))
+
+    def commit(self, state: DataFrame, batches: Iterable[str]) -> int:
+        """Write ``state`` as the next version, then record ``batches`` as applied to it."""
+        v = (self.current_version() or 0) + 1
+        state.write.mode("overwrite").parquet(self.version_path(v))
+        rows = [(str(b), v) for b in batches]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return v

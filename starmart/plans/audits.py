@@ -88,7 +88,7 @@ def probe_date_masks(orders: DataFrame) -> DataFrame:
         F.struct(F.lit("dia_mes_ano").alias("mascara"), F.col("d").alias("analisaveis")),
     )
     return one.select("n", F.explode(arr).alias("r")).select(
-        "r.mascara", F.col("r.analisaveis").cast("bigint"), F.col("n").cast("bigint").alias("linhas")
+        "r.mascara", F.col("r.analisaveis").cast("bigint").alias("analisaveis"), F.col("n").cast("bigint").alias("linhas")
     )
 
 
@@ -147,7 +147,7 @@ def audit_fact_grain(orders: DataFrame, fact: DataFrame) -> DataFrame:
     spark = fact.sparkSession
     row = _one_row(
         spark,
-        pedidos_distintos=orders.groupBy("order_no").agg().agg(F.count(F.lit(1)).cast("bigint")).scalar(),
+        pedidos_distintos=orders.select("order_no").distinct().agg(F.count(F.lit(1)).cast("bigint")).scalar(),
         linhas_fato=fact.agg(F.count(F.lit(1)).cast("bigint")).scalar(),
         numeros_repetidos=repeated_keys(fact, "numero_pedido").agg(F.count(F.lit(1)).cast("bigint")).scalar(),
     )

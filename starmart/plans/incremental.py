@@ -1 +1,140 @@
-"""Placeholder replaced below."""
+"""Incremental maintenance: the order fact merged batch by batch, and Type 1 store changes.
+
+The stored order state is the current raw snapshot of every order plus its
+order key; the fact is derived from it by the same rules as a full build.  A
+batch may hold several days: rows are reduced to the latest snapshot per order,
+new orders are numbered after the current maximum key in (batch, order number)
+order, exactly as if the days had been applied one after another.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.operators.keys import add_dense_key
+from starmart.operators.snapshots import latest_per_key
+from starmart.operators.versioned import VersionedTable
+from starmart.plans import dimensions, fact, schemas
+from starmart.plans.warehouse import RawTables
+
+ORDER_COLUMNS = [f.name for f in schemas.ORDER_EXTRACT.fields]
+DEFAULT_ORDER_CUTOFF = "2024-03-01"
+DEFAULT_REGISTRY_CUTOFF = "2023-09-01"
+
+
+def _max_key(df: DataFrame, key: str) -> int:
+    row = df.agg(F.max(key)).first()
+    return 0 if row is None or row[0] is None else int(row[0])
+
+
+def merge_order_batch(state: DataFrame | None, batch: DataFrame, batch_col: str = "_batch") -> DataFrame:
+    """New order state (raw current snapshot + ``sk_pedido``) after merging ``batch``.
+
+    ``batch`` holds order-extract rows plus ``batch_col`` (sortable batch id).
+    A stored snapshot is replaced only by a later one (ties broken by the
+    columns in table order), so late rows with older extraction times never win.
+    """
+    firsts = batch.groupBy("order_no").agg(F.min(batch_col).alias("_first_batch"))
+    rows = batch.select(*ORDER_COLUMNS)
+    if state is None:
+        merged = latest_per_key(rows, "order_no", "extracted_at", count_col=None)
+        start = 1
+        new_orders = firsts
+        kept_keys = None
+    else:
+        merged = latest_per_key(
+            state.select(*ORDER_COLUMNS).unionByName(rows), "order_no", "extracted_at", count_col=None
+        )
+        start = _max_key(state, "sk_pedido") + 1
+        kept_keys = state.select("order_no", "sk_pedido")
+        new_orders = firsts.join(kept_keys, "order_no", "left_anti")
+    numbered = add_dense_key(new_orders, ["_first_batch", "order_no"], "sk_pedido", dtype="bigint", start=start)
+    keys = numbered.select("order_no", "sk_pedido")
+    if kept_keys is not None:
+        keys = keys.unionByName(kept_keys)
+    return merged.join(keys, "order_no")
+
+
+def apply_order_batches(
+    spark: SparkSession, table: VersionedTable, rows: DataFrame, batch_col: str = "_batch"
+) -> int | None:
+    """Merge the batches of ``rows`` not yet applied; returns the committed version (or None)."""
+    done = table.applied()
+    pending = rows.where(~F.col(batch_col).isin(*sorted(done))) if done else rows
+    batches = sorted(r[0] for r in pending.select(batch_col).distinct().collect())
+    if not batches:
+        return table.current_version()
+    merged = merge_order_batch(table.read(), pending, batch_col)
+    return table.commit(merged, batches)
+
+
+def fact_from_state(state: DataFrame, raw: RawTables, dim_loja: DataFrame, dim_categoria: DataFrame) -> DataFrame:
+    """The fact rows of the stored order state, keeping each order's stored key."""
+    rows = fact.order_rows(state, raw.store_alias, dim_loja, dim_categoria)
+    keyed = rows.join(state.select(F.col("order_no").alias("numero_pedido"), "sk_pedido"), "numero_pedido")
+    return keyed.select(*[F.col(f.name) for f in schemas.FATO_PEDIDO.fields])
+
+
+def upsert_order_fact_by_day(
+    spark: SparkSession, raw: RawTables, root: str, cutoff: str = DEFAULT_ORDER_CUTOFF, days_per_merge: int | None = None
+) -> DataFrame:
+    """Initial load before ``cutoff``, then one batch per extraction day, merged in day order.
+
+    ``days_per_merge`` groups consecutive pending days into one merge (the
+    result is the same as applying them one by one); ``None`` merges all
+    pending days at once.
+    """
+    t = dt.datetime.fromisoformat(cutoff)
+    day = F.when(F.col("extracted_at") < F.lit(t), F.lit("0000-00-00")).otherwise(
+        F.date_format("extracted_at", "yyyy-MM-dd")
+    )
+    rows = raw.order_extract.withColumn("_batch", day)
+    table = VersionedTable(spark, root + "/state")
+    if table.current_version() is None:
+        table.commit(merge_order_batch(None, rows.where(F.col("_batch") == "0000-00-00")), ["0000-00-00"])
+    if days_per_merge is None:
+        apply_order_batches(spark, table, rows)
+    else:
+        pending_days = sorted(r[0] for r in rows.select("_batch").distinct().collect())
+        for i in range(0, len(pending_days), days_per_merge):
+            chunk = pending_days[i : i + days_per_merge]
+            apply_order_batches(spark, table, rows.where(F.col("_batch").isin(*chunk)))
+    dim_loja = dimensions.build_store_dim(raw.store_registry)
+    dim_categoria = dimensions.build_category_dim(raw.order_extract)
+    return fact_from_state(table.read(), raw, dim_loja, dim_categoria)
+
+
+def merge_store_dim(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """Type 1 merge: changed stores take their latest attributes and keep their key; new stores are appended."""
+    known = dim.where(F.col("sk_loja") != -1)
+    unknown = dim.where(F.col("sk_loja") == -1)
+    latest = dimensions.store_rows(changes)
+    start = _max_key(known, "sk_loja") + 1
+    kept = known.join(latest.select("cod_loja"), "cod_loja", "left_anti")
+    updated = latest.join(known.select("cod_loja", "sk_loja"), "cod_loja")
+    fresh = add_dense_key(latest.join(known.select("cod_loja"), "cod_loja", "left_anti"), "cod_loja", "sk_loja", start=start)
+    cols = [f.name for f in schemas.DIM_LOJA.fields]
+    return (
+        kept.select(*cols)
+        .unionByName(updated.select(*cols))
+        .unionByName(fresh.select(*cols))
+        .unionByName(unknown.select(*cols))
+    )
+
+
+def merge_store_dim_changes(
+    spark: SparkSession, raw: RawTables, root: str, cutoff: str = DEFAULT_REGISTRY_CUTOFF
+) -> DataFrame:
+    """Initial store dimension from versions before ``cutoff``, then the later versions merged."""
+    t = dt.datetime.fromisoformat(cutoff)
+    table = VersionedTable(spark, root + "/dim_loja")
+    before = raw.store_registry.where(F.col("updated_at") < F.lit(t))
+    after = raw.store_registry.where(F.col("updated_at") >= F.lit(t))
+    if table.current_version() is None:
+        table.commit(dimensions.build_store_dim(before), ["initial"])
+    if "changes-" + cutoff not in table.applied():
+        table.commit(merge_store_dim(table.read(), after), ["changes-" + cutoff])
+    return table.read()

@@ -268,17 +268,19 @@ def revenue_by_franchise_tier(wh: Warehouse) -> DataFrame:
     return g.select("faixa_franquia", "faturamento", share("faturamento", total).alias("percentual_do_total"))
 
 
-GAP_LABELS = (
-    ("pedidos sem loja identificada", F.col("sk_loja") == -1),
-    ("entregas ainda nao concluidas", F.col("sk_tempo_entrega") == -1),
-    ("pedidos com itens em branco", F.col("qt_itens").isNull()),
-    ("pedidos com valor em branco", F.col("vl_liquido").isNull()),
-)
+def gap_checks() -> list[tuple[str, F.Column]]:
+    """Labels and conditions of the four data gaps, in report order."""
+    return [
+        ("pedidos sem loja identificada", F.col("sk_loja") == -1),
+        ("entregas ainda nao concluidas", F.col("sk_tempo_entrega") == -1),
+        ("pedidos com itens em branco", F.col("qt_itens").isNull()),
+        ("pedidos com valor em branco", F.col("vl_liquido").isNull()),
+    ]
 
 
 def data_gap_counts(fact: DataFrame) -> DataFrame:
     """The four gap counts as one row (one pass over the fact)."""
-    return fact.agg(*[F.count_if(cond).alias(f"g{i}") for i, (_, cond) in enumerate(GAP_LABELS)])
+    return fact.agg(*[F.count_if(cond).alias(f"g{i}") for i, (_, cond) in enumerate(gap_checks())])
 
 
 def data_gap_report(wh: Warehouse) -> DataFrame:
@@ -289,7 +291,7 @@ def data_gap_report(wh: Warehouse) -> DataFrame:
             F.array(
                 *[
                     F.struct(F.lit(label).alias("o_que_ficou_de_fora"), F.col(f"g{i}").cast("bigint").alias("quantidade"))
-                    for i, (label, _) in enumerate(GAP_LABELS)
+                    for i, (label, _) in enumerate(gap_checks())
                 ]
             )
         ).alias("r")
