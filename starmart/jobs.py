@@ -219,7 +219,7 @@ def current_order_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 def flag_unparseable_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of current values that are present but fail to parse (written beside the fact)."""
     current = fact.current_order_snapshots(_raw(spark, source_dir).order_extract)
-    path = os.path.join(output_root(spark, source_dir, "quarantine"), "valores_nao_analisaveis")
+    path = os.path.join(output_root(spark, source_dir, "warehouse"), "valores_nao_analisaveis")
     refresh_table(audits.flag_unparseable_values(current), path)
     return spark.read.parquet(path)
 

@@ -8,6 +8,7 @@ replaced as a whole, so a rebuild gives identical tables and never appends.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,28 @@ def read_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawT
     )
 
 
-@dataclass
 class Warehouse:
-    dim_tempo: DataFrame
-    dim_loja: DataFrame
-    dim_categoria: DataFrame
-    dim_praca: DataFrame
-    bridge_loja_praca: DataFrame
-    fato_pedido: DataFrame
+    """The six tables by name.
+
+    A table may be given as a DataFrame or as a function building it; a built
+    table is kept, so each dimension is keyed at most once, and a report that
+    needs only some tables never builds the others.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        unknown = set(tables) - set(TABLES)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        self._sources = dict(tables)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._built:
+            src = self._sources[name]
+            self._built[name] = src if isinstance(src, DataFrame) else src()
+        return self._built[name]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
@@ -54,22 +69,27 @@ class Warehouse:
 def build_warehouse_frames(
     spark: SparkSession, raw: RawTables, with_order_key: bool = False
 ) -> Warehouse:
-    """All six tables as DataFrames; dimensions are materialised, the fact stays lazy."""
-    dim_loja = dimensions.build_store_dim(raw.store_registry)
-    dim_categoria = dimensions.build_category_dim(raw.order_extract)
-    dim_praca = dimensions.build_region_dim(raw.store_region_map)
-    bridge = dimensions.build_bridge(raw.store_region_map, dim_praca)
-    fato = fact.build_order_fact(
-        raw.order_extract, raw.store_alias, dim_loja, dim_categoria, with_order_key=with_order_key
-    )
-    return Warehouse(
-        dim_tempo=dimensions.build_calendar_dim(spark),
-        dim_loja=dim_loja,
-        dim_categoria=dim_categoria,
-        dim_praca=dim_praca,
-        bridge_loja_praca=bridge,
+    """All six tables, each built on first use in dependency order.
+
+    Dimensions are keyed (and so materialised) when first needed; the fact
+    stays a lazy plan over the raw extract and the keyed dimensions.
+    """
+    wh: Warehouse
+
+    def fato() -> DataFrame:
+        return fact.build_order_fact(
+            raw.order_extract, raw.store_alias, wh.dim_loja, wh.dim_categoria, with_order_key=with_order_key
+        )
+
+    wh = Warehouse(
+        dim_tempo=lambda: dimensions.build_calendar_dim(spark),
+        dim_loja=lambda: dimensions.build_store_dim(raw.store_registry),
+        dim_categoria=lambda: dimensions.build_category_dim(raw.order_extract),
+        dim_praca=lambda: dimensions.build_region_dim(raw.store_region_map),
+        bridge_loja_praca=lambda: dimensions.build_bridge(raw.store_region_map, wh.dim_praca),
         fato_pedido=fato,
     )
+    return wh
 
 
 def write_warehouse(wh: Warehouse, root: str) -> dict[str, str]:
