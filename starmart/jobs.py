@@ -307,6 +307,8 @@ allocate_revenue_to_regions = _report("allocate_revenue_to_regions")
 monthly_revenue_by_category = _report("monthly_revenue_by_category")
 star_join_orders = _report("star_join_orders")
 join_date_roles = _report("join_date_roles")
+revenue_by_region_and_month = _report("revenue_by_region_and_month")
+lead_time_trend_by_size = _report("lead_time_trend_by_size")
 
 
 def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -355,6 +355,46 @@ def join_date_roles(wh: Warehouse) -> DataFrame:
     )
 
 
+def _calendar_months(wh: Warehouse, key: str) -> DataFrame:
+    return sized(wh.dim_tempo.select(F.col("sk_tempo").alias(key), "ano_mes"), known_rows(wh.dim_tempo))
+
+
+def revenue_by_region_and_month(wh: Warehouse) -> DataFrame:
+    """Prorated revenue per service region and order month, to see whether a region's lead holds.
+
+    The fact is summed per (store, order day) first, then prorated by the
+    store's bridge rows; rounding happens once, after summing.
+    """
+    pre = wh.fato_pedido.groupBy("sk_loja", "sk_tempo_pedido").agg(F.sum("vl_liquido").alias("_v"))
+    stores = pre.join(_dim(wh.dim_loja, "sk_loja", "cod_loja"), "sk_loja")
+    bridge = sized(wh.bridge_loja_praca, known_rows(wh.bridge_loja_praca))
+    joined = (
+        stores.join(bridge, "cod_loja")
+        .join(_dim(wh.dim_praca, "sk_praca", "nome_praca"), "sk_praca")
+        .join(_calendar_months(wh, "sk_tempo_pedido"), "sk_tempo_pedido", "left")
+    )
+    return joined.groupBy("nome_praca", "ano_mes").agg(
+        F.round(F.sum(F.col("_v") * F.col("fator_publico")), 2).cast("decimal(25,2)").alias("faturamento_rateado")
+    )
+
+
+def lead_time_trend_by_size(wh: Warehouse) -> DataFrame:
+    """Order count and mean stage lead times per store size and order month (is the bottleneck easing?)."""
+    pre = wh.fato_pedido.groupBy("sk_loja", "sk_tempo_pedido").agg(
+        F.count(F.lit(1)).alias("pedidos"), *sums_and_counts(list(LAG_COLUMNS))
+    )
+    joined = pre.join(_dim(wh.dim_loja, "sk_loja", "porte"), "sk_loja").join(
+        _calendar_months(wh, "sk_tempo_pedido"), "sk_tempo_pedido", "left"
+    )
+    g = joined.groupBy("porte", "ano_mes").agg(F.sum("pedidos").alias("pedidos"), *resum(list(LAG_COLUMNS)))
+    return g.select(
+        "porte",
+        "ano_mes",
+        F.col("pedidos").cast("bigint"),
+        *[exact_mean(f"_s_{c}", f"_n_{c}", 1, 10).alias("media_" + _stage_name(c)) for c in LAG_COLUMNS],
+    )
+
+
 REPORTS = {
     "lead_time_by_store_size": lead_time_by_store_size,
     "revenue_by_category": revenue_by_category,
