@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.sources.tables import refresh_table
 
@@ -25,37 +25,24 @@ def read_declared(
     rename: Mapping[str, str] | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read an extract with a declared schema.
+    """Read an extract with a declared schema, never inferring one.
 
-    ``rename`` maps source headers (which may hold spaces, dots or ``$``) to
-    the declared names; for CSV the source header order is taken as given and
-    the declared schema is applied after renaming.
+    ``rename`` maps source headers (which may hold spaces, dots or ``$``) to the
+    declared names.  CSV files are read as text with a header row; empty fields
+    come back as NULL and become ``''`` when landed as staging.
     """
+    back = {v: k for k, v in (rename or {}).items()}
+    source_schema = StructType(
+        [StructField(back.get(f.name, f.name), f.dataType, True) for f in schema.fields]
+    )
+    reader = spark.read.options(**(options or {})).schema(source_schema)
     if fmt == "csv":
-        opts = {"header": "true", "multiLine": "true", "escape": '"'}
-        opts.update(options or {})
-        text_schema = StructType([f if rename is None else f for f in schema.fields])
-        raw = spark.read.options(**opts).schema(_source_schema(text_schema, rename)).csv(path)
-        raw = _renamed(raw, rename)
-        return raw.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    reader = spark.read.options(**(options or {}))
-    if rename:
-        raw = _renamed(reader.parquet(path), rename)
-        return raw.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return reader.schema(schema).format(fmt).load(path)
-
-
-def _source_schema(schema: StructType, rename: Mapping[str, str] | None) -> StructType:
-    if not rename:
-        return schema
-    back = {v: k for k, v in rename.items()}
-    return StructType([type(f)(back.get(f.name, f.name), f.dataType, f.nullable) for f in schema.fields])
-
-
-def _renamed(df: DataFrame, rename: Mapping[str, str] | None) -> DataFrame:
+        raw = reader.options(header="true", multiLine="true", escape='"').csv(path)
+    else:
+        raw = reader.format(fmt).load(path)
     if not rename:
-        return df
-    return df.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns])
+        return raw
+    return raw.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in raw.columns])
 
 
 def blanks_as_empty(df: DataFrame) -> DataFrame:
