@@ -335,6 +335,7 @@ def _audit(name: str, build):
         return build(raw, wh)
 
     run.__name__ = name
+    run.__doc__ = getattr(audits, name).__doc__ or f"The {name.replace('_', ' ')} check over a fresh warehouse build."
     return run
 
 
