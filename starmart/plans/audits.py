@@ -43,6 +43,7 @@ def _one_row(spark: SparkSession, **cols: F.Column) -> DataFrame:
 
 
 def audit_row_counts(raw: RawTables, wh: Warehouse) -> DataFrame:
+    """Row count of the four raw extracts and the six warehouse tables, unknown rows included."""
     tables = {
         "order_extract": raw.order_extract,
         "store_registry": raw.store_registry,
@@ -93,6 +94,7 @@ def probe_date_masks(orders: DataFrame) -> DataFrame:
 
 
 def audit_category_domain(dim_categoria: DataFrame, esperado: int = 8) -> DataFrame:
+    """Number of canonical category labels (unknown included) against the expected count."""
     n = dim_categoria.agg(F.count_distinct("nome_categoria").cast("bigint").alias("categorias"))
     return n.select(
         "categorias", F.lit(esperado).cast("bigint").alias("esperado"), (F.col("categorias") == esperado).alias("aprovado")
@@ -100,6 +102,7 @@ def audit_category_domain(dim_categoria: DataFrame, esperado: int = 8) -> DataFr
 
 
 def find_unmapped_categories(dim_categoria: DataFrame) -> DataFrame:
+    """Real category spellings that no rule classified, so the rules can be extended."""
     return dim_categoria.where(
         (F.col("nome_categoria") == rules.UNKNOWN) & (F.col("sk_categoria") != -1)
     ).select("sk_categoria", "categoria_origem")
@@ -108,17 +111,20 @@ def find_unmapped_categories(dim_categoria: DataFrame) -> DataFrame:
 def audit_rule_precedence(
     dim_categoria: DataFrame, sonda: str = "MEDICAMENTOSA", esperado: str = "Medicamento"
 ) -> DataFrame:
+    """Spellings containing the probe must carry the expected category (guards rule order)."""
     return dim_categoria.where(match_key("categoria_origem").contains(sonda)).select(
         "categoria_origem", "nome_categoria", (F.col("nome_categoria") == esperado).alias("aprovado")
     )
 
 
 def audit_bridge_weights(bridge: DataFrame) -> DataFrame:
+    """Stores whose non-NULL bridge weights, rounded to 4 places, do not sum to one."""
     sums = bridge.groupBy("cod_loja").agg(F.round(F.sum("fator_publico"), 4).cast("decimal(10,4)").alias("soma_dos_fatores"))
     return sums.where(F.col("soma_dos_fatores") != 1)
 
 
 def audit_bridge_coverage(bridge: DataFrame, dim_loja: DataFrame) -> DataFrame:
+    """Stores and regions present in the bridge, and known stores missing from it."""
     spark = bridge.sparkSession
     stores = bridge.select("cod_loja").distinct()
     missing = dim_loja.where(F.col("sk_loja") != -1).select("cod_loja").join(stores, "cod_loja", "left_anti")
@@ -131,6 +137,7 @@ def audit_bridge_coverage(bridge: DataFrame, dim_loja: DataFrame) -> DataFrame:
 
 
 def audit_unknown_members(wh: Warehouse) -> DataFrame:
+    """Each dimension must hold exactly one unknown-member row with key -1."""
     parts = [
         getattr(wh, name).agg(F.count_if(F.col(key) == -1).cast("bigint").alias("linhas_menos_1")).select(
             F.lit(name).alias("dimensao"), "linhas_menos_1", (F.col("linhas_menos_1") == 1).alias("aprovado")
@@ -144,6 +151,7 @@ def audit_unknown_members(wh: Warehouse) -> DataFrame:
 
 
 def audit_fact_grain(orders: DataFrame, fact: DataFrame) -> DataFrame:
+    """The fact holds one row per distinct order number: nothing dropped, nothing duplicated."""
     spark = fact.sparkSession
     row = _one_row(
         spark,
@@ -157,6 +165,7 @@ def audit_fact_grain(orders: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def audit_null_keys(fact: DataFrame) -> DataFrame:
+    """Fact rows with any NULL foreign key."""
     any_null = F.lit(False)
     for k in FACT_KEYS:
         any_null = any_null | F.col(k).isNull()
@@ -164,6 +173,7 @@ def audit_null_keys(fact: DataFrame) -> DataFrame:
 
 
 def audit_orphan_keys(wh: Warehouse) -> DataFrame:
+    """Fact rows whose foreign key has no row in its dimension, for all four keys."""
     spark = wh.fato_pedido.sparkSession
     refs = (
         ("sk_tempo_pedido", wh.dim_tempo, "sk_tempo"),
@@ -182,10 +192,12 @@ def audit_orphan_keys(wh: Warehouse) -> DataFrame:
 
 
 def profile_unknown_usage(fact: DataFrame) -> DataFrame:
+    """Fact rows pointing at the unknown member, per foreign key."""
     return count_matching(fact, [(k, F.col(k) == -1) for k in FACT_KEYS], "chave", "linhas_menos_1")
 
 
 def audit_channel_label_present(fact: DataFrame, rotulo: str = "WhatsApp") -> DataFrame:
+    """The channel label must survive classification (not swallowed by an earlier rule)."""
     n = fact.agg(F.count_if(F.col("canal_pedido") == rotulo).cast("bigint").alias("pedidos"))
     return n.select(F.lit(rotulo).alias("rotulo"), "pedidos", (F.col("pedidos") > 0).alias("aprovado"))
 
@@ -193,6 +205,7 @@ def audit_channel_label_present(fact: DataFrame, rotulo: str = "WhatsApp") -> Da
 def audit_order_date_range(
     fact: DataFrame, inicio_esperado: str = rules.ORDER_WINDOW[0], fim_esperado: str = rules.ORDER_WINDOW[1]
 ) -> DataFrame:
+    """First and last order dates against the expected window."""
     lo, hi = dt.date.fromisoformat(inicio_esperado), dt.date.fromisoformat(fim_esperado)
     d = F.to_date("dt_pedido")
     one = fact.agg(F.min(d).alias("primeira_data"), F.max(d).alias("ultima_data"))
@@ -204,6 +217,7 @@ def audit_order_date_range(
 
 
 def audit_negative_lags(fact: DataFrame) -> DataFrame:
+    """Fact rows whose milestones go backwards (any negative lag)."""
     any_negative = F.lit(False)
     for c in LAG_COLUMNS:
         any_negative = any_negative | F.coalesce(F.col(c) < 0, F.lit(False))
@@ -211,6 +225,7 @@ def audit_negative_lags(fact: DataFrame) -> DataFrame:
 
 
 def reconcile_category_join_total(fact: DataFrame, dim_categoria: DataFrame) -> DataFrame:
+    """Total revenue before and after the category join, at 0 places."""
     spark = fact.sparkSession
     pre = fact.groupBy("sk_categoria").agg(F.sum("vl_liquido").alias("_v"))
     joined = pre.join(dim_categoria.select("sk_categoria"), "sk_categoria")
@@ -224,6 +239,7 @@ def reconcile_category_join_total(fact: DataFrame, dim_categoria: DataFrame) ->
 
 
 def reconcile_allocation(wh: Warehouse) -> DataFrame:
+    """Total minus prorated minus unknown-store revenue, rounded once at the end; zero passes."""
     t = proration_totals(wh)
     total = F.coalesce(F.col("total"), F.lit(0).cast("decimal(25,2)"))
     prorated = F.coalesce(F.col("prorated"), F.lit(0).cast("decimal(32,6)"))
