@@ -8,7 +8,7 @@ Every operator takes a DataFrame of documents with at least ``doc_id`` and ``tex
 * ``toxicity``         weak supervision from lexicon and pattern voters
 * ``near_duplicates``  exact Jaccard join of word shingles with adaptive prefixes
 * ``sharding``         contiguous shards of equal byte size
-* ``secrets``          credential detection with linking of complementary parts
+* ``credentials``      credential detection with linking of complementary parts
 * ``packing``          best-fit packing of token pieces into training sequences
 * ``language_model``   hashed maximum-entropy language model
 * ``decontamination``  benchmark passages in training text

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, quality, secrets, sharding
+from starmart.llm import credentials, decontamination, quality, sharding
 
 SHARDS = 24
 
@@ -28,8 +28,8 @@ def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's secrets: counts of the strong kinds, their digest, and all spans as text."""
-    found = secrets.find_secrets(_table(spark, source_dir, "documents"))
-    strong = F.filter("found", lambda s: s["kind"].isin(*secrets.STRONG))
+    found = credentials.find_secrets(_table(spark, source_dir, "documents"))
+    strong = F.filter("found", lambda s: s["kind"].isin(*credentials.STRONG))
 
     def spans(of: Column) -> Column:
         return F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -38,7 +38,7 @@ def scan_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *[count(kind) for kind in secrets.STRONG],
+        "doc_id", *[count(kind) for kind in credentials.STRONG],
         F.sha2(spans(strong), 256).alias("base_sha256"), spans(F.col("found")).alias("spans"),
     )
 
