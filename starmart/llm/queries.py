@@ -2,18 +2,48 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import credentials, decontamination, quality, sharding
+from starmart.llm import credentials, decontamination, language_id, language_model, near_duplicates, packing, quality, sharding, toxicity, warc
+from starmart.llm.columns import held_out
+from starmart.session import shared_dir
 
 SHARDS = 24
+TOXIC_FROM = 0.7
+#: The vocabulary file that packing counts tokens by, in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, by a model that learns from three quarters of the labelled documents."""
+    docs = _table(spark, source_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 4, 2))
+    model = language_id.fit(docs.filter(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language_id.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that learns from two thirds of the labelled documents."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", held_out(F.col("doc_id"), 3, 1).alias("held_out"))
+    labels = _table(spark, source_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, named by its smallest doc_id."""
+    return near_duplicates.group_near_duplicates(_table(spark, source_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's shard and slot, in shards of nearly equal byte size, contiguous by doc_id."""
     text = F.coalesce("text", F.lit(""))
@@ -43,6 +73,29 @@ def scan_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces, packed into sequences of at most 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer)
+
+
+def score_language_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model trained on six sevenths of the documents."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    unseen = held_out(F.col("doc_id"), 7, 2)
+    scored = language_model.score_texts(docs, docs.filter(~unseen))
+    return scored.select("doc_id", unseen.alias("held_out"), *scored.columns[1:])
+
+
+def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back and return every capture in index order."""
+    path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, source_dir, "pages"), path)
+    return warc.index_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
+    )
+
+
 def find_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's words that stand in benchmark passages, and a digest of the items they are from."""
     found = decontamination.find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
