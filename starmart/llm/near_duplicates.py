@@ -27,8 +27,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Counters for shingle frequencies, which only steer the order and the prefix lengths.
 COUNTERS = 1 << 15
-#: The most matches a prefix may ask for.
-MAX_MATCHES = 8
+#: What comparing a candidate costs, when looking up a shingle costs 1.
+CANDIDATE_COST = 8
 #: Bits of the set that tells which nodes' shingles are needed; a full one only costs time.
 NODE_BITS = 1 << 22
 
@@ -82,16 +82,16 @@ def _prefix(shingles: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.
     """A set's prefix in the global order, and how many of its shingles a partner must share."""
     n = len(shingles)
     overlap = -(-percent * n // 100)
-    longest = n - overlap + min(MAX_MATCHES, overlap)
+    longest = n - overlap + max(overlap // 8, 1)
     others = excess[shingles >> np.uint64(49)]
     rarity = np.log2(others + 1).astype(np.uint64)
     keys = (rarity << np.uint64(57)) | (shingles >> np.uint64(7))
     order = np.argsort(keys) if longest >= n else np.argpartition(keys, longest - 1)[:longest]
     order = order[np.argsort(keys[order])]
-    seen = np.cumsum(others[order])[n - overlap :]
-    matches = np.arange(1, len(seen) + 1)
-    # Looking up a shingle costs 1, as does each candidate; about seen / matches candidates agree so often.
-    best = int(np.argmin(matches + seen * (1 + 20 / matches)))
+    # Each shingle brings one partner besides those that the counts show; a partner must come up often enough.
+    partners = np.cumsum(others[order] + 1)[n - overlap :]
+    matches = np.arange(1, len(partners) + 1)
+    best = int(np.argmin(partners * (1 + CANDIDATE_COST / matches)))
     return keys[order[: n - overlap + best + 1]].view(np.int64), best + 1
 
 
@@ -142,12 +142,16 @@ def _sets(words: int, needed: np.ndarray):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough. Only the sets of nodes in pairs are built and moved."""
+    pairs = pairs.checkpoint()
+    bits = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.pmod("node", F.lit(NODE_BITS)).alias("bit")).distinct()
+    needed = np.zeros(NODE_BITS, bool)
+    needed[bits.toPandas()["bit"].to_numpy(int)] = True
+    sets = texts.mapInArrow(_sets(words, needed), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    compared = pairs.join(left, "a").join(right, "b").withColumn("both", both)
+    compared = pairs.join(left, "a").join(right, "b").withColumn("both", F.size(F.array_intersect("of_a", "of_b")))
     return compared.filter(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b")
 
 
@@ -208,15 +212,10 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
         .drop("next")
         .checkpoint()
     )
-    needed = np.zeros(NODE_BITS, bool)
-    bits = shared.select(F.pmod("node", F.lit(NODE_BITS)).alias("bit")).distinct()
-    needed[[r.bit for r in bits.collect()]] = True
-    sets = texts.mapInArrow(_sets(words, needed), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
-
     stars = shared.filter("node != first.node").select(F.col("first").alias("x"), F.struct("node", "n", "matches").alias("y"))
-    links = _verified(_candidates(stars, percent), sets, percent).checkpoint()
+    links = _verified(_candidates(stars, percent), texts, percent, words).checkpoint()
     groups = connected_components(links)
-    more = _verified(_candidates(_across_groups(shared, groups), percent), sets, percent)
+    more = _verified(_candidates(_across_groups(shared, groups), percent), texts, percent, words)
     groups = connected_components(links.unionByName(more).checkpoint())
 
     placed = profile.filter("doc_id is not null").join(groups, "node", "left").select(
