@@ -6,7 +6,7 @@ prefix has more shingles to look up, but more of them must agree before a pair i
 needs the smaller k of its two documents.
 
 Copies with equal shingle sets are one node. To avoid all pairs of a large group, nodes are first
-compared only with the smallest node that shares a shingle; what that links is one group. Only pairs
+compared only with the most central node at each shingle; what that links is one group. Only pairs
 across groups remain, and those are compared in full, so no link between groups is lost.
 """
 
@@ -29,6 +29,8 @@ PERCENT = 80
 COUNTERS = 1 << 15
 #: What comparing a candidate costs, when looking up a shingle costs 1.
 CANDIDATE_COST = 8
+#: Shingle sets that every task may hold when pairs are compared.
+BROADCAST_BYTES = 24 << 20
 #: Bits of the set that tells which nodes' shingles are needed; a full one only costs time.
 NODE_BITS = 1 << 22
 
@@ -149,6 +151,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> D
     needed = np.zeros(NODE_BITS, bool)
     needed[bits.toPandas()["bit"].to_numpy(int)] = True
     sets = texts.mapInArrow(_sets(words, needed), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+    # Many pairs of few small sets would carry a set each through a shuffle; sets of known size can stay put.
+    total = sets.agg(F.coalesce(F.sum(F.size("shingles") + 4), F.lit(0))).first()[0]
+    if total * 8 <= BROADCAST_BYTES:
+        sets = F.broadcast(sets)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     compared = pairs.join(left, "a").join(right, "b").withColumn("both", F.size(F.array_intersect("of_a", "of_b")))
@@ -166,6 +172,19 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     return counted.filter("shared >= matches").select("a", "b")
 
 
+def _with_centres(shared: DataFrame) -> DataFrame:
+    """Meetings of every node with the most central node at each of its shingles.
+
+    A node is central if its shingles are shared by many. The text that others were copied from has more such
+    shingles than its copies, which each changed some of them.
+    """
+    sizes = shared.groupBy("shingle").agg(F.count("*").alias("size"))
+    central = shared.join(sizes, "shingle").groupBy("node").agg(F.avg("size").alias("central"))
+    entry = F.struct("node", "n", "matches")
+    centres = shared.join(central, "node").groupBy("shingle").agg(F.max_by(entry, F.struct("central", "node")).alias("x"))
+    return shared.join(centres, "shingle").select("x", entry.alias("y"))
+
+
 def _across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Meetings of nodes from different groups.
 
@@ -204,15 +223,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
     postings = texts.mapInArrow(_postings(words, percent, excess), "shingle long, node long, n long, matches long")
     at_shingle = Window.partitionBy("shingle").orderBy("node")
     shared = (
-        postings.withColumn("first", F.first(F.struct("node", "n", "matches")).over(at_shingle))
+        postings.withColumn("last", F.lag("node").over(at_shingle))
         .withColumn("next", F.lead("node").over(at_shingle))
         # Copies from other tasks repeat a node; only another node makes a shingle shared.
-        .filter((F.col("node") != F.col("first.node")) | (F.col("node") != F.col("next")))
+        .filter((F.col("node") != F.col("last")) | (F.col("node") != F.col("next")))
         .dropDuplicates(["shingle", "node"])
-        .drop("next")
+        .drop("last", "next")
         .checkpoint()
     )
-    stars = shared.filter("node != first.node").select(F.col("first").alias("x"), F.struct("node", "n", "matches").alias("y"))
+    stars = _with_centres(shared).filter("x.node != y.node")
     links = _verified(_candidates(stars, percent), texts, percent, words).checkpoint()
     groups = connected_components(links)
     more = _verified(_candidates(_across_groups(shared, groups), percent), texts, percent, words)
