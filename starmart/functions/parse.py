@@ -20,7 +20,7 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Month/day/year hour:minute AM|PM, as written by the order system.
 MONTH_FIRST_12H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (AM|PM)\z"
 # ISO date, alone or followed by a space or 'T' and a time of day.
-ISO_DATE_PREFIX = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
+ISO_DATE_PREFIX = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
 
 
 def parse_whole_number(c: Column | str, dtype: str = "int") -> Column:

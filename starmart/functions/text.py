@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accented Latin capitals and their plain letters, position by position.
-ACCENTED_UPPER = "ÁÀÂÃÄÇÉÊÍÓÔÕÚÜ"
-PLAIN_UPPER = "AAAAACEEIOOOUU"
+ACCENTED_UPPER = "ÁÀÂÃÄÇÉÈÊËÍÌÎÏÑÓÒÔÕÖÚÙÛÜ"
+PLAIN_UPPER = "AAAAACEEEEIIIINOOOOOUUUU"
 # The same letters in lower case.
-ACCENTED_LOWER = "áàâãäçéêíóôõúü"
-PLAIN_LOWER = "aaaaaceeiooouu"
+ACCENTED_LOWER = "áàâãäçéèêëíìîïñóòôõöúùûü"
+PLAIN_LOWER = "aaaaaceeeeiiiinooooouuuu"
 
 
 def _col(c: Column | str) -> Column:

@@ -233,6 +233,15 @@ def build_store_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, source_dir, "dim_loja", dim)
 
 
+def build_calendar_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension from the first order day to the last delivery, with the unknown day (written)."""
+    orders = _raw(spark, source_dir).order_extract
+    ordered, delivered = parse_month_first_timestamp("ordered_at").cast("date"), parse_iso_date("delivered_on")
+    first, last = orders.agg(F.min(ordered), F.max(F.greatest(ordered, delivered))).first()
+    known = {} if first is None else {"start": first.isoformat(), "end": last.isoformat()}
+    return _written(spark, source_dir, "dim_tempo_pedidos", dimensions.build_calendar_dim(spark, **known))
+
+
 def build_category_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category dimension: one row per raw spelling key, classified (written)."""
     dim = dimensions.build_category_dim(_raw(spark, source_dir).order_extract)

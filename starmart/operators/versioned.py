@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from starmart.session import path_kind
+
 LOG_SCHEMA = StructType([StructField("batch", StringType()), StructField("version", LongType())])
 
 
@@ -27,10 +29,9 @@ class VersionedTable:
         self.log_path = os.path.join(root, "_batches")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        if path_kind(self.spark, self.log_path) is None:
             return None
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def current_version(self) -> int | None:
         log = self._log()

@@ -30,7 +30,7 @@ from starmart.operators.quality import (
 from starmart.plans import rules
 from starmart.plans.cleansing import TEXT_COLUMNS
 from starmart.plans.reports import proration_totals
-from starmart.plans.schemas import FATO_TEXT_LIMITS, LAG_COLUMNS
+from starmart.plans.schemas import FATO_PEDIDO, FATO_TEXT_LIMITS, LAG_COLUMNS
 from starmart.plans.warehouse import RawTables, Warehouse
 
 FACT_KEYS = ("sk_tempo_pedido", "sk_tempo_entrega", "sk_loja", "sk_categoria")
@@ -255,7 +255,11 @@ def reconcile_allocation(wh: Warehouse) -> DataFrame:
 
 
 def conform_fact_schema(fact: DataFrame) -> DataFrame:
-    """Violations of the fact's declared schema: key uniqueness, not-null keys, text lengths."""
+    """Violations of the fact's declared schema: key uniqueness, not-null keys, text lengths.
+
+    Columns are cast to their declared types first, so a key that its type can't hold counts as null.
+    """
+    fact = fact.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in FATO_PEDIDO.fields])
     dup = repeated_keys(fact, "sk_pedido").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")).scalar()
     checks = fact.agg(
         F.count_if(F.length("numero_pedido") > FATO_TEXT_LIMITS["numero_pedido"]).alias("numero_pedido_tamanho"),

@@ -158,7 +158,7 @@ def store_lookup_table(dim_loja: DataFrame) -> DataFrame:
     return (
         dim_loja.where(F.col("sk_loja") != -1)
         .groupBy(F.col("chave_loja").alias("_store_key"))
-        .agg(F.min("sk_loja").alias("_sk_loja"))
+        .agg(F.min_by("sk_loja", "cod_loja").alias("_sk_loja"))
     )
 
 

@@ -9,8 +9,6 @@ order, exactly as if the days had been applied one after another.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,16 +56,30 @@ def merge_order_batch(state: DataFrame | None, batch: DataFrame, batch_col: str
     return merged.join(keys, "order_no")
 
 
+def _news(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows that a merge into ``state`` could take something from."""
+    content = F.xxhash64(*ORDER_COLUMNS)
+    stored = state.select("order_no", F.col("extracted_at").alias("_stored_at"), content.alias("_stored"))
+    newer = F.col("_stored_at").isNull() | (F.col("extracted_at") > F.col("_stored_at"))
+    tied = (F.col("extracted_at") == F.col("_stored_at")) & (content != F.col("_stored"))
+    return rows.join(stored, "order_no", "left").where(newer | tied).select(rows.columns)
+
+
 def apply_order_batches(
     spark: SparkSession, table: VersionedTable, rows: DataFrame, batch_col: str = "_batch"
 ) -> int | None:
-    """Merge the batches of ``rows`` not yet applied; returns the committed version (or None)."""
-    done = table.applied()
-    pending = rows.where(~F.col(batch_col).isin(*sorted(done))) if done else rows
+    """Merge the rows that are news to the stored state; returns the committed version (or None).
+
+    What is new is told by the rows, not by their batch: a row counts if its order is unknown or its
+    snapshot is neither older than the stored one nor equal to it. So rows that arrive late for a day
+    that was merged before still get in, and a rerun over the same rows writes nothing.
+    """
+    state = table.read()
+    pending = rows if state is None else _news(rows, state)
     batches = sorted(r[0] for r in pending.select(batch_col).distinct().collect())
     if not batches:
         return table.current_version()
-    merged = merge_order_batch(table.read(), pending, batch_col)
+    merged = merge_order_batch(state, pending, batch_col)
     return table.commit(merged, batches)
 
 
@@ -87,10 +99,8 @@ def upsert_order_fact_by_day(
     result is the same as applying them one by one); ``None`` merges all
     pending days at once.
     """
-    t = dt.datetime.fromisoformat(cutoff)
-    day = F.when(F.col("extracted_at") < F.lit(t), F.lit("0000-00-00")).otherwise(
-        F.date_format("extracted_at", "yyyy-MM-dd")
-    )
+    initial = F.col("extracted_at") < F.lit(cutoff).cast("timestamp_ntz")
+    day = F.when(initial, F.lit("0000-00-00")).otherwise(F.col("extracted_at").cast("date").cast("string"))
     rows = raw.order_extract.withColumn("_batch", day)
     table = VersionedTable(spark, root + "/state")
     if table.current_version() is None:
@@ -128,13 +138,13 @@ def merge_store_dim(dim: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_store_dim_changes(
     spark: SparkSession, raw: RawTables, root: str, cutoff: str = DEFAULT_REGISTRY_CUTOFF
 ) -> DataFrame:
-    """Initial store dimension from versions before ``cutoff``, then the later versions merged."""
-    t = dt.datetime.fromisoformat(cutoff)
+    """Initial store dimension from versions before ``cutoff``, then the registry's current state merged.
+
+    Every run merges again, so versions that were delivered since the last run are never missed.
+    """
     table = VersionedTable(spark, root + "/dim_loja")
-    before = raw.store_registry.where(F.col("updated_at") < F.lit(t))
-    after = raw.store_registry.where(F.col("updated_at") >= F.lit(t))
     if table.current_version() is None:
+        before = raw.store_registry.where(F.col("updated_at") < F.lit(cutoff).cast("timestamp_ntz"))
         table.commit(dimensions.build_store_dim(before), ["initial"])
-    if "changes-" + cutoff not in table.applied():
-        table.commit(merge_store_dim(table.read(), after), ["changes-" + cutoff])
+    table.commit(merge_store_dim(table.read(), raw.store_registry), ["registry"])
     return table.read()

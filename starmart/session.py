@@ -45,6 +45,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or None if nothing is there, on whatever file system Spark reaches the path by.
+
+    Errors of the storage itself are raised, never taken for a missing path.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        return None
+    return "folder" if files.getFileStatus(hadoop_path).isDirectory() else "file"
+
+
 def output_root(spark: SparkSession, source_dir: str, job: str) -> str:
     """Folder where a named job writes its tables for the given source folder.
 
@@ -52,5 +64,6 @@ def output_root(spark: SparkSession, source_dir: str, job: str) -> str:
     checkpoint folder, keyed by the source folder so that two sources never mix.
     """
     base = spark.conf.get(OUTPUT_CONF, None) or os.path.join(shared_dir(spark), "starmart")
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir if "://" in source_dir or source_dir.startswith("file:") else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(base, f"{os.path.basename(os.path.normpath(source_dir))}-{tag}", job)

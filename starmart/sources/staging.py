@@ -37,7 +37,9 @@ def read_declared(
     )
     reader = spark.read.options(**(options or {})).schema(source_schema)
     if fmt == "csv":
-        raw = reader.options(header="true", multiLine="true", escape='"').csv(path)
+        # Columns are found by header name, whatever their order; a missing one is an error.
+        text = spark.read.options(header="true", escape='"').options(**(options or {})).csv(path)
+        raw = text.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in source_schema.fields])
     else:
         raw = reader.format(fmt).load(path)
     if not rename:

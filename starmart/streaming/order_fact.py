@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.operators.versioned import VersionedTable
 from starmart.plans import dimensions, incremental, reports, schemas
 from starmart.plans.warehouse import RawTables, read_raw
+from starmart.session import path_kind
 from starmart.sources.tables import refresh_table
 
 
@@ -32,7 +33,7 @@ def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schemas.ORDER_EXTRACT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if path_kind(spark, path) == "folder":
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     stem, ext = os.path.splitext(name)
@@ -43,6 +44,9 @@ def _merge_batch(table: VersionedTable, after_merge=None):
     def merge(batch: DataFrame, batch_id: int) -> None:
         tag = f"{batch_id:012d}"
         if tag in table.applied():
+            # The run may have stopped between the merge and what follows it.
+            if after_merge is not None:
+                after_merge(table.read())
             return
         rows = batch.withColumn("_batch", F.lit(tag))
         merged = incremental.merge_order_batch(table.read(), rows, "_batch")
@@ -71,37 +75,34 @@ def maintain_order_state(
     return table
 
 
-def _dims(raw: RawTables) -> tuple[DataFrame, DataFrame]:
-    return dimensions.build_store_dim(raw.store_registry), dimensions.build_category_dim(raw.order_extract)
+def _fact(state: DataFrame, raw: RawTables) -> DataFrame:
+    """The fact of the stored state; categories also come from files that joined the stream later."""
+    categories = raw.order_extract.select("category").unionByName(state.select("category"))
+    dim_loja = dimensions.build_store_dim(raw.store_registry)
+    return incremental.fact_from_state(state, raw, dim_loja, dimensions.build_category_dim(categories))
 
 
 def run_order_fact_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Stream ``source_dir``'s order extract into the stored fact; returns the fact after the stream."""
     raw = read_raw(spark, source_dir)
-    dim_loja, dim_categoria = _dims(raw)
     table = maintain_order_state(spark, order_stream(spark, os.path.join(source_dir, "order_extract.parquet")), root)
-    state = table.read()
-    fact = incremental.fact_from_state(state, raw, dim_loja, dim_categoria)
     path = os.path.join(root, "fato_pedido")
-    refresh_table(fact, path)
+    refresh_table(_fact(table.read(), raw), path)
     return spark.read.parquet(path)
 
 
 def run_data_gap_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Keep the four data-gap counts of current orders up to date as the extract streams in."""
     raw = read_raw(spark, source_dir)
-    dim_loja, dim_categoria = _dims(raw)
     gaps_path = os.path.join(root, "lacunas")
 
     def publish(state: DataFrame) -> None:
-        fact = incremental.fact_from_state(state, raw, dim_loja, dim_categoria)
-        refresh_table(reports.data_gap_report(_FactOnly(fact)), gaps_path)
+        refresh_table(reports.data_gap_report(_FactOnly(_fact(state, raw))), gaps_path)
 
     table = maintain_order_state(
         spark, order_stream(spark, os.path.join(source_dir, "order_extract.parquet")), root, publish
     )
-    if table.read() is not None and not _exists(spark, gaps_path):
-        publish(table.read())
+    publish(table.read())
     return spark.read.parquet(gaps_path)
 
 
@@ -110,11 +111,3 @@ class _FactOnly:
 
     def __init__(self, fato_pedido: DataFrame):
         self.fato_pedido = fato_pedido
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False

@@ -149,3 +149,9 @@ def test_exact_rounding_matches_fractions(spark):
         q = Fraction(n, d) * 100
         want = (abs(q) + Fraction(1, 2)).__floor__() * (1 if q >= 0 else -1)
         assert g == Decimal(want) / 100
+
+
+def test_iso_dates_need_a_possible_time_of_day(spark):
+    texts = ["2024-01-05 23:59", "2024-01-05T7:05:09", "2024-01-05 25:99", "2024-01-05 12:60"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_date("t").isNotNull())
+    assert [r[0] for r in df.collect()] == [True, True, False, False]

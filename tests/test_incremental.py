@@ -1,6 +1,7 @@
 """Batch merges and the streaming upsert end where a full build ends, and reruns change nothing."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,47 @@ def test_stream_in_several_batches_with_a_restart(spark, raw, full_fact, scratch
     assert diff(rows(got, FACT_COLS_BUT_KEY), rows(full_fact, FACT_COLS_BUT_KEY)) == ""
     assert got.select("sk_pedido").distinct().count() == got.count()
     assert got.where(F.col("sk_pedido") < 1).count() == 0
+
+
+def _halves(raw):
+    late = F.pmod(F.xxhash64("order_no"), F.lit(2)) == 1
+    return raw.order_extract.where(~late), raw.order_extract
+
+
+def test_orders_delivered_later_for_a_merged_day_get_in(spark, raw, full_fact, scratch):
+    first, everything = _halves(raw)
+    root = os.path.join(scratch, "late")
+    before = incremental.upsert_order_fact_by_day(spark, replace(raw, order_extract=first), root).select("numero_pedido", "sk_pedido")
+    keys = dict(before.collect())
+    got = incremental.upsert_order_fact_by_day(spark, replace(raw, order_extract=everything), root)
+    assert diff(rows(got, FACT_COLS_BUT_KEY), rows(full_fact, FACT_COLS_BUT_KEY)) == ""
+    assert keys.items() <= dict(got.select("numero_pedido", "sk_pedido").collect()).items()
+
+
+def test_keys_do_not_depend_on_the_session_time_zone(spark, raw, scratch):
+    usual, keys = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for zone in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = incremental.upsert_order_fact_by_day(spark, raw, os.path.join(scratch, zone.replace("/", "-")))
+            keys.append(sorted(got.select("numero_pedido", "sk_pedido").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", usual)
+    assert keys[0] == keys[1]
+
+
+def test_registry_versions_delivered_later_are_merged(spark, raw, scratch):
+    root = os.path.join(scratch, "stores")
+    old = raw.store_registry.where(F.col("updated_at") < F.lit("2024-02-01").cast("timestamp_ntz"))
+    incremental.merge_store_dim_changes(spark, replace(raw, store_registry=old), root)
+    got = incremental.merge_store_dim_changes(spark, raw, root)
+    full = dimensions.build_store_dim(raw.store_registry)
+    columns = [c for c in full.columns if c != "sk_loja"]
+    assert diff(rows(got, columns), rows(full, columns)) == ""
+
+
+def test_stream_reads_a_folder_given_as_a_uri(spark, raw, scratch):
+    folder = os.path.join(scratch, "extract.parquet")
+    raw.order_extract.limit(50).write.parquet(folder)
+    table = maintain_order_state(spark, order_stream(spark, f"file://{folder}"), os.path.join(scratch, "uri"))
+    assert table.read().count() == spark.read.parquet(folder).select("order_no").distinct().count()

@@ -34,3 +34,11 @@ def test_landing_replaces_on_rerun(spark, data_dir, scratch):
     first = land_staging(raw, out).count()
     second = land_staging(raw, out).count()
     assert first == second == raw.count()
+
+
+def test_csv_columns_are_found_by_name_whatever_their_order(spark, scratch):
+    path = os.path.join(scratch, "aliases.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("canonical_name,alias_name\nLoja Norte,Lj Norte\n")
+    got = read_declared(spark, path, schemas.STORE_ALIAS, fmt="csv")
+    assert got.select("alias_name", "canonical_name").collect() == [("Lj Norte", "Loja Norte")]
