@@ -69,6 +69,23 @@ class LanguageModel:
         })
 
 
+def _ridge(kernel: np.ndarray, y: np.ndarray, penalty: float = 0.01, rounds: int = 200) -> np.ndarray:
+    """Dual weights of a ridge regression for every column of y, by conjugate gradients."""
+    kernel = kernel + penalty * np.trace(kernel) / len(kernel) * np.eye(len(kernel))
+    dual, left = np.zeros_like(y), y.copy()
+    way, size = left.copy(), (left**2).sum(0)
+    for _ in range(rounds):
+        if (size < 1e-10 * len(y)).all():
+            break
+        ahead = kernel @ way
+        step = size / np.maximum((way * ahead).sum(0), 1e-300)
+        dual += step * way
+        left -= step * ahead
+        last, size = size, (left**2).sum(0)
+        way = left + size / np.maximum(last, 1e-300) * way
+    return dual
+
+
 def fit(labelled: DataFrame, max_rows: int = 2000) -> LanguageModel | None:
     """Learn from rows with ``text`` and ``lang``; rows where either is null are left out.
 
@@ -95,15 +112,17 @@ def fit(labelled: DataFrame, max_rows: int = 2000) -> LanguageModel | None:
     scale = 1 / np.sqrt(x.mean(0) + 3e-4)
     x *= scale
     kernel = x @ x.T + 1
-    inverse = np.linalg.inv(kernel + 0.01 * np.trace(kernel) / len(x) * np.eye(len(x)))
-    dual = inverse @ y
-    unseen = y - dual / np.diag(inverse)[:, None]  # each row's margins if it had been left out
-    trust = np.maximum((unseen * y > 0).mean(0) - 0.5, 0.01)
+    # Four fifths of the rows predict the rest, which tells how far each bit can be trusted.
+    tested = np.arange(len(x)) % 5 == 4 if len(x) >= 5 else np.ones(len(x), bool)
+    taught = ~tested if len(x) >= 5 else tested
+    unseen = kernel[np.ix_(tested, taught)] @ _ridge(kernel[np.ix_(taught, taught)], y[taught])
+    dual = _ridge(kernel, y)
+    trust = np.maximum((unseen * y[tested] > 0).mean(0) - 0.5, 0.01)
     model = LanguageModel(languages, (x.T @ dual) * scale[:, None], dual.sum(0), trust / trust.sum() if len(trust) else trust, 1.0)
 
     def surprise(sharpness: float) -> float:
         model.sharpness = sharpness
-        return -np.log(model.probabilities(unseen)[np.arange(len(x)), target] + 1e-9).mean()
+        return -np.log(model.probabilities(unseen)[np.arange(len(unseen)), target[tested]] + 1e-9).mean()
 
     model.sharpness = min((1.0, 2.0, 4.0, 8.0, 16.0, 32.0), key=surprise)
     return model

@@ -176,7 +176,10 @@ def _logistic_regression(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, ro
     """Weights and bias by accelerated gradient steps."""
     x = np.column_stack([x, np.ones(len(x), np.float32)])
     w, last = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
-    step = 4 / (np.linalg.norm(x, 2) ** 2 / len(x))
+    steepest = np.ones(x.shape[1], np.float32)
+    for _ in range(30):
+        steepest = x.T @ (x @ (steepest / np.sqrt((steepest**2).sum())))
+    step = 3 * len(x) / np.sqrt((steepest**2).sum())
     for k in range(rounds):
         ahead = w + k / (k + 3) * (w - last)
         slope = x.T @ (_logistic(x @ ahead) - y).astype(np.float32) / len(x) + penalty * ahead
