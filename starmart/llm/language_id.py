@@ -101,7 +101,7 @@ def fit(labelled: DataFrame, max_rows: int = 2000) -> LanguageModel | None:
     share = F.create_map(*[F.lit(v) for k in languages for v in (k, max_rows / len(languages) / counts[k])])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
     shares = F.pandas_udf(lambda s: s.map(lambda t: trigram_shares(t).astype("<f4").tobytes()), "binary")
-    rows = labelled.filter(drawn).select("lang", shares("text").alias("shares")).toPandas()
+    rows = labelled.filter(drawn).select("lang", shares("text").alias("shares")).toArrow().to_pandas()
     if rows.empty:
         return None
     x = np.stack([np.frombuffer(b, "<f4") for b in rows["shares"]]).astype(float)

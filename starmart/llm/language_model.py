@@ -168,7 +168,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training = training.select("text")
     counts = training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("c"), "word").limit(HEAD).toPandas()
+    head = counts.orderBy(F.desc("c"), "word").limit(HEAD).toArrow().to_pandas()
     if head.empty:
         head.loc[0] = (END, 0)
     single = np.sort(head["word"][head["word"] != END].to_numpy(np.int64)[:SINGLE])
@@ -186,7 +186,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     for step in range(STEPS):
         part = training.filter(F.pmod(F.xxhash64("text"), F.lit(STEPS)) == step)
         met = part.mapInArrow(_gradients(vocabulary, weights), "feature int, counts array<double>")
-        met = met.select("feature", F.posexplode("counts")).groupBy("feature", "pos").agg(F.sum("col").alias("n")).toPandas()
+        met = met.select("feature", F.posexplode("counts")).groupBy("feature", "pos").agg(F.sum("col").alias("n")).toArrow().to_pandas()
         table = np.zeros((FEATURES, 2 * CLASSES))
         table[met["feature"].to_numpy(int), met["pos"].to_numpy(int)] = met["n"]
         expected, observed = table[:, :CLASSES], table[:, CLASSES:]

@@ -149,7 +149,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> D
     pairs = pairs.checkpoint()
     bits = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.pmod("node", F.lit(NODE_BITS)).alias("bit")).distinct()
     needed = np.zeros(NODE_BITS, bool)
-    needed[bits.toPandas()["bit"].to_numpy(int)] = True
+    needed[bits.toArrow().to_pandas()["bit"].to_numpy(int)] = True
     sets = texts.mapInArrow(_sets(words, needed), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
     # Many pairs of few small sets would carry a set each through a shuffle; sets of known size can stay put.
     total = sets.agg(F.coalesce(F.sum(F.size("shingles") + 4), F.lit(0))).first()[0]

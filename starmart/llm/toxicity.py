@@ -122,7 +122,7 @@ def label_posteriors(votes: np.ndarray, insulting: np.ndarray, missed: float, ro
     return posterior
 
 
-def fit(labelled: DataFrame, max_rows: int = 10_000, features: int = 200) -> ToxicityModel:
+def fit(labelled: DataFrame, max_rows: int = 6_000, features: int = 200) -> ToxicityModel:
     """Learn from rows with ``text`` and ``toxic`` (0 or 1); rows where either is null are left out.
 
     At most about ``max_rows`` rows, drawn by a hash of their text, reach the driver, each as its
@@ -133,7 +133,7 @@ def fit(labelled: DataFrame, max_rows: int = 10_000, features: int = 200) -> Tox
     drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
     stems_of = F.pandas_udf(_distinct_stems, "array<long>")
     flags = F.array(*[F.col("text").rlike(p) for p in PATTERNS.values()])
-    sample = drawn.select("toxic", flags.alias("flags"), stems_of("text").alias("stems")).toPandas()
+    sample = drawn.select("toxic", flags.alias("flags"), stems_of("text").alias("stems")).toArrow().to_pandas()
 
     lexicons = [[_stem(w) for w in words] for words in LEXICONS.values()]
     toxic = sample["toxic"].to_numpy() == 1
