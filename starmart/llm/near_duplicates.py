@@ -3,7 +3,8 @@
 All shingles have one global order, rare ones first. If two sets are similar enough, the first
 ``n - overlap + k`` shingles of each share at least k. Each document picks its own k by cost: a longer
 prefix has more shingles to look up, but more of them must agree before a pair is compared. A pair
-needs the smaller k of its two documents.
+needs the smaller k of its two documents, and only counts shingles within the prefixes that its own
+two sizes ask for.
 
 Copies with equal shingle sets are one node. To avoid all pairs of a large group, nodes are first
 compared only with the most central node at each shingle; what that links is one group. Only pairs
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -98,7 +99,10 @@ def _prefix(shingles: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.
 
 
 def _postings(words: int, percent: int, excess: np.ndarray):
-    """(shingle, node, n, matches) for every prefix shingle, once per node and task."""
+    """(shingle, node, n, matches, place) for every prefix shingle, once per node and task.
+
+    ``place`` is the shingle's place in its set's global order, from 1.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
@@ -119,6 +123,7 @@ def _postings(words: int, percent: int, excess: np.ndarray):
                 table = pa.table({
                     "shingle": np.concatenate(prefixes), "node": np.repeat(np.array(nodes, np.int64), times),
                     "n": np.repeat(np.array(sizes, np.int64), times), "matches": np.repeat(np.array(matches, np.int64), times),
+                    "place": np.concatenate([np.arange(1, n + 1) for n in times]),
                 })
                 yield from table.to_batches(max_chunksize=100_000)
 
@@ -164,11 +169,20 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> D
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     """Pairs that met at enough shingles and whose sizes allow the similarity.
 
-    ``meetings`` has a row per shared shingle: structs ``x`` and ``y`` of node, n and matches.
+    ``meetings`` has a row per shared shingle: structs ``x`` and ``y`` of node, n, matches and place.
+    Similar sets of sizes n and m share at least ``percent * (n + m) / (100 + percent)`` shingles, so a
+    pair's prefixes are shorter than those kept for any partner. A copy with many changes of its own has
+    only those in such a prefix, and doesn't meet the other copies at the text that they all share.
     """
     sizes = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    met = meetings.filter(sizes).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    counted = met.agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("matches"))
+    least = F.least("x.matches", "y.matches")
+
+    def early(side: str) -> Column:
+        spare = F.col(f"{side}.n") + least - F.col(f"{side}.place")
+        return (100 + percent) * spare >= percent * (F.col("x.n") + F.col("y.n"))
+
+    met = meetings.filter(sizes & early("x") & early("y")).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    counted = met.agg(F.count("*").alias("shared"), F.min(least).alias("matches"))
     return counted.filter("shared >= matches").select("a", "b")
 
 
@@ -180,7 +194,7 @@ def _with_centres(shared: DataFrame) -> DataFrame:
     """
     sizes = shared.groupBy("shingle").agg(F.count("*").alias("size"))
     central = shared.join(sizes, "shingle").groupBy("node").agg(F.avg("size").alias("central"))
-    entry = F.struct("node", "n", "matches")
+    entry = F.struct("node", "n", "matches", "place")
     centres = shared.join(central, "node").groupBy("shingle").agg(F.max_by(entry, F.struct("central", "node")).alias("x"))
     return shared.join(centres, "shingle").select("x", entry.alias("y"))
 
@@ -195,7 +209,7 @@ def _across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     sizes = grouped.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
     mixed = grouped.join(main.filter("groups > 1"), "shingle")
-    entry = F.struct("node", "n", "matches")
+    entry = F.struct("node", "n", "matches", "place")
     seekers = mixed.filter("component != main").select("shingle", entry.alias("x"), F.col("component").alias("of_x"))
     others = mixed.select("shingle", entry.alias("y"), F.col("component").alias("of_y"), "main")
     once = (F.col("of_y") == F.col("main")) | (F.col("x.node") < F.col("y.node"))
@@ -220,7 +234,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
     usual = excess.mean()
     excess = np.maximum(excess - usual - 4 * np.sqrt(usual), 0).astype(np.int64)
 
-    postings = texts.mapInArrow(_postings(words, percent, excess), "shingle long, node long, n long, matches long")
+    postings = texts.mapInArrow(_postings(words, percent, excess), "shingle long, node long, n long, matches long, place long")
     at_shingle = Window.partitionBy("shingle").orderBy("node")
     shared = (
         postings.withColumn("last", F.lag("node").over(at_shingle))
