@@ -7,8 +7,8 @@ needs the smaller k of its two documents, and only counts shingles within the pr
 two sizes ask for.
 
 Copies with equal shingle sets are one node. To avoid all pairs of a large group, nodes are first
-compared only with the most central node at each shingle; what that links is one group. Only pairs
-across groups remain, and those are compared in full, so no link between groups is lost.
+compared only with a few nodes at each shingle; what that links is one group. Then nodes outside the
+main group at a shingle try a few of its members, since one link is enough to join it. Only pairs across groups remain, and those are compared in full, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ PERCENT = 80
 COUNTERS = 1 << 15
 #: What comparing a candidate costs, when looking up a shingle costs 1.
 CANDIDATE_COST = 8
+#: Nodes that a node tries at each shingle before it is compared with all of other groups.
+TRIALS = 4
 #: Shingle sets that every task may hold when pairs are compared.
 BROADCAST_BYTES = 24 << 20
 #: Bits of the set that tells which nodes' shingles are needed; a full one only costs time.
@@ -166,8 +168,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> D
     return compared.filter(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b")
 
 
-def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs that met at enough shingles and whose sizes allow the similarity.
+def _candidates(meetings: DataFrame, percent: int, enough: bool = True) -> DataFrame:
+    """Pairs that met at enough shingles, or at any if not ``enough``, and whose sizes allow the similarity.
 
     ``meetings`` has a row per shared shingle: structs ``x`` and ``y`` of node, n, matches and place.
     Similar sets of sizes n and m share at least ``percent * (n + m) / (100 + percent)`` shingles, so a
@@ -183,27 +185,28 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
 
     met = meetings.filter(sizes & early("x") & early("y")).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     counted = met.agg(F.count("*").alias("shared"), F.min(least).alias("matches"))
-    return counted.filter("shared >= matches").select("a", "b")
+    return (counted.filter("shared >= matches") if enough else counted).select("a", "b")
 
 
-def _with_centres(shared: DataFrame) -> DataFrame:
-    """Meetings of every node with the most central node at each of its shingles.
-
-    A node is central if its shingles are shared by many. The text that others were copied from has more such
-    shingles than its copies, which each changed some of them.
-    """
-    sizes = shared.groupBy("shingle").agg(F.count("*").alias("size"))
-    central = shared.join(sizes, "shingle").groupBy("node").agg(F.avg("size").alias("central"))
+def _few(shared: DataFrame, trials: int) -> DataFrame:
+    """(shingle, y): up to ``trials`` nodes of each shingle, picked so that most shingles of a group pick the same."""
     entry = F.struct("node", "n", "matches", "place")
-    centres = shared.join(central, "node").groupBy("shingle").agg(F.max_by(entry, F.struct("central", "node")).alias("x"))
-    return shared.join(centres, "shingle").select("x", entry.alias("y"))
+    picked = F.array(*[F.min_by(entry, F.struct(F.xxhash64("node", F.lit(i)), "node")) for i in range(trials)])
+    return shared.groupBy("shingle").agg(F.array_distinct(picked).alias("y")).withColumn("y", F.explode("y"))
+
 
+def _with_few(shared: DataFrame, trials: int) -> DataFrame:
+    """Meetings of every node with a few nodes at each of its shingles."""
+    seekers = shared.select("shingle", F.struct("node", "n", "matches", "place").alias("x"))
+    return seekers.join(_few(shared, trials), "shingle").filter("x.node != y.node").select("x", "y")
 
-def _across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+
+def _across_groups(shared: DataFrame, groups: DataFrame, trials: int | None = None) -> DataFrame:
     """Meetings of nodes from different groups.
 
     At each shingle, the group with most nodes there is the main one. Its nodes never look for
-    partners; all others do, so a large group costs only its strangers times its size.
+    partners; all others do, so a large group costs only its strangers times its size. With ``trials``,
+    they meet only so many members of the main group, which are the same ones at most shingles.
     """
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = grouped.groupBy("shingle", "component").agg(F.count("*").alias("size"))
@@ -211,6 +214,8 @@ def _across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     mixed = grouped.join(main.filter("groups > 1"), "shingle")
     entry = F.struct("node", "n", "matches", "place")
     seekers = mixed.filter("component != main").select("shingle", entry.alias("x"), F.col("component").alias("of_x"))
+    if trials:
+        return seekers.join(_few(mixed.filter("component = main"), trials), "shingle").select("x", "y")
     others = mixed.select("shingle", entry.alias("y"), F.col("component").alias("of_y"), "main")
     once = (F.col("of_y") == F.col("main")) | (F.col("x.node") < F.col("y.node"))
     return seekers.join(others, "shingle").filter((F.col("of_x") != F.col("of_y")) & once).select("x", "y")
@@ -245,8 +250,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
         .drop("last", "next")
         .checkpoint()
     )
-    stars = _with_centres(shared).filter("x.node != y.node")
-    links = _verified(_candidates(stars, percent), texts, percent, words).checkpoint()
+    tried = _candidates(_with_few(shared, TRIALS), percent, enough=False)
+    links = _verified(tried, texts, percent, words).checkpoint()
+    groups = connected_components(links)
+    tried = _candidates(_across_groups(shared, groups, TRIALS), percent, enough=False)
+    links = links.unionByName(_verified(tried, texts, percent, words)).checkpoint()
     groups = connected_components(links)
     more = _verified(_candidates(_across_groups(shared, groups), percent), texts, percent, words)
     groups = connected_components(links.unionByName(more).checkpoint())
