@@ -318,6 +318,7 @@ star_join_orders = _report("star_join_orders")
 join_date_roles = _report("join_date_roles")
 revenue_by_region_and_month = _report("revenue_by_region_and_month")
 lead_time_trend_by_size = _report("lead_time_trend_by_size")
+delivery_sla_by_region = _report("delivery_sla_by_region")
 
 
 def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -173,6 +173,39 @@ def revenue_per_household(wh: Warehouse) -> DataFrame:
     )
 
 
+def delivery_sla_by_region(wh: Warehouse, prazo_dias: int = 8) -> DataFrame:
+    """Share of deliveries made within ``prazo_dias`` per service region, weighted by audience; position 1 is the worst.
+
+    Deliveries are counted per store before they meet the bridge. Orders of the unknown store and of
+    stores without a weight reach no region.
+    """
+    days = F.col("dias_total_ate_entrega")
+    delivered = wh.fato_pedido.where(days.isNotNull() & (F.col("sk_loja") != -1)).groupBy("sk_loja").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(days <= prazo_dias).alias("_on_time")
+    )
+    bridge = sized(wh.bridge_loja_praca.where(F.col("fator_publico").isNotNull()), known_rows(wh.bridge_loja_praca))
+    stores = delivered.join(_dim(wh.dim_loja, "sk_loja", "cod_loja"), "sk_loja").join(bridge, "cod_loja")
+
+    def weighted(count: str) -> F.Column:
+        return F.sum(F.col("fator_publico") * F.col(count).cast("decimal(12,0)")).cast("decimal(16,4)")
+
+    sums = stores.groupBy("sk_praca").agg(
+        weighted("_n").alias("entregas_ponderadas"), weighted("_on_time").alias("no_prazo_ponderadas")
+    )
+    rated = sums.join(_dim(wh.dim_praca, "sk_praca", "cod_praca", "nome_praca"), "sk_praca").withColumn(
+        "percentual_no_prazo", round_ratio(F.col("no_prazo_ponderadas") * F.lit(100), "entregas_ponderadas", 2, 10)
+    )
+    # Ranking the distinct percentages keeps the global window small however many regions there are.
+    levels = rated.where(F.col("percentual_no_prazo").isNotNull()).groupBy("percentual_no_prazo").agg(F.count(F.lit(1)).alias("_regions"))
+    lower = Window.orderBy("percentual_no_prazo").rowsBetween(Window.unboundedPreceding, -1)
+    places = levels.select(
+        "percentual_no_prazo", (F.coalesce(F.sum("_regions").over(lower), F.lit(0)) + 1).cast("int").alias("posicao")
+    )
+    return rated.join(places, "percentual_no_prazo", "left").select(
+        "posicao", "cod_praca", "nome_praca", "entregas_ponderadas", "no_prazo_ponderadas", "percentual_no_prazo"
+    )
+
+
 def _weight_per_store(wh: Warehouse) -> DataFrame:
     return wh.bridge_loja_praca.groupBy("cod_loja").agg(F.sum("fator_publico").alias("_w"))
 

@@ -45,3 +45,16 @@ def test_reconciliation_reports_what_missing_weights_lose(small):
 def test_category_join_keeps_the_total(small):
     row = audits.reconcile_category_join_total(small.fato_pedido, small.dim_categoria).first()
     assert (row.total_fato, row.total_apos_juncao, row.aprovado) == (Decimal(190), Decimal(190), True)
+
+
+def test_delivery_share_is_weighted_and_ties_share_a_position(spark, small):
+    # Store A: three deliveries, two in time; store B: no weight; one order is open and one names no store.
+    fact = spark.createDataFrame(
+        [(1, 8), (1, -1), (1, 9), (1, None), (2, 3), (-1, 3)], "sk_loja int, dias_total_ate_entrega int"
+    )
+    regions = small.dim_praca.selectExpr("*", "cast(sk_praca as string) cod_praca")
+    wh = Warehouse(fato_pedido=fact, dim_loja=small.dim_loja, bridge_loja_praca=small.bridge_loja_praca, dim_praca=regions)
+    assert {tuple(r) for r in reports.delivery_sla_by_region(wh).collect()} == {
+        (1, "10", "Norte", Decimal("2.2500"), Decimal("1.5000"), Decimal("66.67")),
+        (1, "11", "Sul", Decimal("0.7500"), Decimal("0.5000"), Decimal("66.67")),
+    }
