@@ -183,7 +183,9 @@ def _candidates(meetings: DataFrame, percent: int, enough: bool = True) -> DataF
         spare = F.col(f"{side}.n") + least - F.col(f"{side}.place")
         return (100 + percent) * spare >= percent * (F.col("x.n") + F.col("y.n"))
 
-    met = meetings.filter(sizes & early("x") & early("y")).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    # Either node may be x, at each shingle anew.
+    pair = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+    met = meetings.filter(sizes & early("x") & early("y")).groupBy(*pair)
     counted = met.agg(F.count("*").alias("shared"), F.min(least).alias("matches"))
     return (counted.filter("shared >= matches") if enough else counted).select("a", "b")
 
