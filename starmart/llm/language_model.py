@@ -1,11 +1,18 @@
 """Hashed maximum-entropy language model with class-factored words.
 
-The chance of a word is the chance of its class, given the words before it, times the word's share of its
-class. Frequent words are classes of their own; all others share classes by their hash. The class
-comes from a softmax over hashed features: the previous word, the one before it, both together, and a skip
-over two words. Its weights are trained by gradient steps in log space: the executors sum the observed and
-the expected class counts of every feature, each step on another part of the corpus. Word counts cover the whole training corpus: the most frequent words are
-held by every task, the long tail is joined.
+The chance of a word is the chance of its class, given the words before it, times the word's chance within
+its class, given the word before it. Frequent words are classes of their own; all others share classes by
+their hash. The class comes from a softmax over hashed features: the previous word, the one before it, both
+together, and a skip over two words. Their number grows with the square root of the corpus. The weights are
+trained by gradient steps in log space: the executors sum the observed and the expected class counts of every
+feature, each step on another part of the corpus.
+
+Within a class, a word's chance is ``(pairs + PRIOR * share) / (context + PRIOR)``: how often it followed the
+word before it, its plain share of the class, and how often any word of the class followed. In logs that is
+the share's log, plus a term that only the pair's and the word's counts decide, less one that only the context's
+count decides. So both terms are looked up apart, in a table of all pairs and contexts of the training
+corpus that no task holds as a whole. Word counts cover the whole training corpus too: the most frequent
+words are held by every task, the long tail is joined.
 """
 
 from __future__ import annotations
@@ -16,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +34,12 @@ from starmart.session import ensure_checkpoint_dir
 HEAD = 1 << 17
 #: Classes: one for the end of a text, one for each of the most frequent words, the rest for all others.
 CLASSES, SINGLE = 64, 48
-FEATURES = 1 << 12
+#: Buckets of each kind of feature for a small corpus, as a power of two.
+LEAST_BITS = 10
+#: So many tokens of a context's class the plain shares of its words count for.
+PRIOR = 100.0
+#: Training tokens for each shard of the table of pairs: a larger corpus has more shards, not larger ones.
+SHARD_TOKENS = 1 << 20
 #: Parts of the corpus, one gradient step each.
 STEPS = 4
 #: Four features are active at once, so each takes a part of the correction.
@@ -47,7 +60,12 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return all_tokens.view(np.int64), np.append(0, ends + 1)
 
 
-def features(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def feature_bits(total: int) -> int:
+    """Buckets of each kind of feature for a corpus of ``total`` tokens, as a power of two."""
+    return max(LEAST_BITS, int(np.ceil(np.log2(total + 1) / 2)) - 2)
+
+
+def features(stream: np.ndarray, bounds: np.ndarray, bits: int) -> np.ndarray:
     """Four feature buckets per token, from the three tokens before it in its text."""
     place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
     before = []
@@ -57,7 +75,7 @@ def features(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         before.append(np.where(place >= k, word, np.uint64(0)))
     one, two, three = before
     mixed = [one, two + np.uint64(11), one * np.uint64(3) + two * np.uint64(5), three + np.uint64(17)]
-    return np.column_stack([mix(m) >> np.uint64(64 - 10) for m in mixed]).astype(np.int64) + np.arange(4) * (FEATURES // 4)
+    return np.column_stack([mix(m) >> np.uint64(64 - bits) for m in mixed]).astype(np.int64) + (np.arange(4) << bits)
 
 
 @dataclass
@@ -75,6 +93,11 @@ class Vocabulary:
         classes = np.where(self.single[at] == stream, at + 1, classes)
         return np.where(stream == END, 0, classes)
 
+    def find(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which tokens are frequent words, and the counts of those."""
+        place = np.minimum(np.searchsorted(self.words, stream), len(self.words) - 1)
+        return self.words[place] == stream, self.counts[place]
+
 
 def log_chances(weights: np.ndarray, active: np.ndarray) -> np.ndarray:
     """The log chance of every class for each row of active features."""
@@ -83,52 +106,154 @@ def log_chances(weights: np.ndarray, active: np.ndarray) -> np.ndarray:
     return sums - np.log(np.exp(sums).sum(1, keepdims=True))
 
 
-def _gradients(vocabulary: Vocabulary, weights: np.ndarray):
+def _gradients(vocabulary: Vocabulary, weights: np.ndarray, bits: int):
     """Per task and feature, how often each class was expected and observed; their difference is the gradient."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected, observed = np.zeros((FEATURES, CLASSES)), np.zeros(FEATURES * CLASSES)
+        expected, observed = np.zeros((4 << bits, CLASSES)), np.zeros((4 << bits) * CLASSES)
         for batch in batches:
             stream, bounds = tokens(batch["text"])
-            active, classes = features(stream, bounds), vocabulary.classes(stream)
+            active, classes = features(stream, bounds, bits), vocabulary.classes(stream)
+            for column in active.T:
+                observed += np.bincount(column * CLASSES + classes, minlength=observed.size)
             for at in range(0, len(stream), _BLOCK):
-                part, target = active[at : at + _BLOCK], classes[at : at + _BLOCK]
+                part = active[at : at + _BLOCK]
                 chances = np.exp(log_chances(weights, part))
                 for column in part.T:
-                    observed += np.bincount(column * CLASSES + target, minlength=observed.size)
                     order = np.argsort(column, kind="stable")
                     found, first = np.unique(column[order], return_index=True)
                     expected[found] += np.add.reduceat(chances[order], first, axis=0)
         observed = observed.reshape(expected.shape)
         rows = np.flatnonzero(observed.any(1))
         yield pa.RecordBatch.from_pydict({
-            "feature": pa.array(rows, pa.int32()),
-            "counts": pa.array(list(np.hstack([expected, observed])[rows]), pa.list_(pa.float64())),
+            "part": pa.array(rows % 16, pa.int32()), "feature": pa.array(rows, pa.int32()),
+            "counts": pa.array([r.tobytes() for r in np.hstack([expected, observed])[rows].astype("<f4")], pa.binary()),
         })
 
     return run
 
 
+def _packed(rows: pa.Table, name: str, kind: str) -> np.ndarray:
+    """The numbers of all rows of a binary column, end to end."""
+    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    """One row per feature with the sums of its counts."""
+    order = np.argsort(rows["feature"].to_numpy(), kind="stable")
+    found, first = np.unique(rows["feature"].to_numpy()[order], return_index=True)
+    counts = _packed(rows, "counts", "<f4").reshape(len(order), -1)[order]
+    sums = np.add.reduceat(counts, first, axis=0, dtype=float).astype("<f4")
+    return pa.table({"feature": pa.array(found, pa.int32()), "counts": pa.array([r.tobytes() for r in sums], pa.binary())})
+
+
+def _context_keys(vocabulary: Vocabulary, class_sizes: np.ndarray, shards: int, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """What to count or look up for each word that shares its class: its pair with the word before, then its context.
+
+    Returns per key: the key with its shard in the upper half, the place of its text, a number for the
+    word if its count isn't known here, and the factor that makes a count a term of the chance.
+    """
+    stream, bounds = tokens(texts)
+    before = np.zeros(len(stream), np.uint64)
+    before[1:] = stream[:-1].view(np.uint64)
+    before[bounds[:-1]] = 0
+    classes = vocabulary.classes(stream)
+    shared = np.flatnonzero(classes > SINGLE)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))[shared]
+    word, before, classes = stream[shared], before[shared], classes[shared]
+    frequent, counts = vocabulary.find(word)
+    word = word.view(np.uint64)
+    pair = mix(word * np.uint64(3) + before * np.uint64(5))
+    context = mix(before * np.uint64(7) + classes.astype(np.uint64))
+    half = np.uint64(32)
+    # All pairs of a rare word share a shard, where their sum is the word's count.
+    home = np.concatenate([np.where(frequent, pair, mix(word)), context]) >> half
+    keys = (home % np.uint64(shards)) << half | np.concatenate([pair, context]) & np.uint64(0xFFFFFFFF)
+    rare = np.where(frequent, 0, (word >> half) | np.uint64(1)).astype("<u4")
+    factor = class_sizes[classes] / PRIOR / np.where(frequent, counts + 1, 1)
+    nothing = np.zeros(len(word), "<u4")
+    return keys, np.tile(text, 2), np.append(rare, nothing), np.append(factor, np.full(len(word), -1 / PRIOR)).astype("<f4")
+
+
+def _blocks(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row per shard with its part of every column; ``shards`` is sorted. Columns not given are null."""
+    found, first = np.unique(shards, return_index=True)
+    ends = np.append(first, len(shards))
+    made = {"shard": pa.array(found.astype(np.int32))}
+    for name in ("keys", "docs", "counts", "words", "factors"):
+        cut = [columns[name][a:b].tobytes() if name in columns else None for a, b in zip(ends[:-1], ends[1:])]
+        made[name] = pa.array(cut, pa.binary())
+    return pa.RecordBatch.from_pydict(made)
+
+
+_BLOCK_SCHEMA = "shard int, keys binary, docs binary, counts binary, words binary, factors binary"
+
+
+def _taught(vocabulary: Vocabulary, class_sizes: np.ndarray, shards: int):
+    """Counts of all pairs and contexts, packed by shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, _, words, factors = _context_keys(vocabulary, class_sizes, shards, batch["text"])
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            yield _blocks(
+                keys >> np.uint64(32), keys=keys.astype("<u4"), counts=counts.astype("<u4"), words=words[first], factors=factors[first]
+            )
+
+    return run
+
+
+def _asked(vocabulary: Vocabulary, class_sizes: np.ndarray, shards: int):
+    """All pairs and contexts of the texts to score with their doc_id, packed by shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, text, _, _ = _context_keys(vocabulary, class_sizes, shards, batch["text"])
+            shard = keys >> np.uint64(32)
+            order = np.lexsort((text, shard))
+            docs = batch["doc_id"].to_numpy()[text[order]].astype("<i8")
+            yield _blocks(shard[order], keys=keys[order].astype("<u4"), docs=docs)
+
+    return run
+
+
+def _context_logs(rows: pa.Table) -> pa.Table:
+    """Per document, the sum of the terms of a shard's pairs and contexts. What was never counted adds nothing."""
+    asked, taught = rows.filter(pc.is_valid(rows["docs"])), rows.filter(pc.is_null(rows["docs"]))
+    docs, place = np.unique(_packed(asked, "docs", "<i8"), return_inverse=True)
+    terms = np.zeros(len(place))
+    if len(taught):
+        keys, first, which = np.unique(_packed(taught, "keys", "<u4"), return_index=True, return_inverse=True)
+        counts = np.bincount(which, _packed(taught, "counts", "<u4"))
+        words, factors = _packed(taught, "words", "<u4")[first], _packed(taught, "factors", "<f4")[first].astype(float)
+        _, word = np.unique(words, return_inverse=True)
+        factors = np.where(words > 0, factors / (np.bincount(word, counts)[word] + 1), factors)
+        logs = np.sign(factors) * np.log10(1 + counts * np.abs(factors))
+        wanted = _packed(asked, "keys", "<u4")
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        terms = np.where(keys[at] == wanted, logs[at], 0)
+    return pa.table({"doc_id": docs, "context_log": np.bincount(place, terms, minlength=len(docs)).astype(float)})
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, counts = np.unique(tokens(batch["text"])[0], return_counts=True)
         yield pa.RecordBatch.from_pydict({"word": words, "n": counts.astype(np.int64)})
 
 
-def _scores(vocabulary: Vocabulary, weights: np.ndarray, class_logs: np.ndarray):
+def _scores(vocabulary: Vocabulary, weights: np.ndarray, class_logs: np.ndarray, bits: int):
     """Per text one row with all that needs no rare word's count, and a row per distinct rare word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stream, bounds = tokens(batch["text"])
-            classes, active = vocabulary.classes(stream), features(stream, bounds)
+            classes, active = vocabulary.classes(stream), features(stream, bounds, bits)
             chance = np.empty(len(stream))
             for at in range(0, len(stream), _BLOCK):
                 logs = log_chances(weights, active[at : at + _BLOCK])
                 chance[at : at + _BLOCK] = logs[np.arange(len(logs)), classes[at : at + _BLOCK]] / np.log(10)
-            place = np.minimum(np.searchsorted(vocabulary.words, stream), len(vocabulary.words) - 1)
-            frequent = vocabulary.words[place] == stream
-            known = np.where(frequent, np.log10(vocabulary.counts[place] + 1), 0)
+            frequent, counts = vocabulary.find(stream)
+            known = np.where(frequent, np.log10(counts + 1), 0)
             ids = batch["doc_id"].to_numpy()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids, "word": pa.nulls(len(ids), pa.int64()), "n": np.diff(bounds).astype(np.int64),
@@ -181,25 +306,31 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     for k, size in sizes:
         class_sizes[k] += size
 
-    weights = np.zeros((FEATURES + 1, CLASSES), np.float32)
+    bits = feature_bits(total)
+    weights = np.zeros(((4 << bits) + 1, CLASSES), np.float32)
     weights[-1] = np.log(class_sizes / class_sizes.sum())
     for step in range(STEPS):
         part = training.filter(F.pmod(F.xxhash64("text"), F.lit(STEPS)) == step)
-        met = part.mapInArrow(_gradients(vocabulary, weights), "feature int, counts array<double>")
-        met = met.select("feature", F.posexplode("counts")).groupBy("feature", "pos").agg(F.sum("col").alias("n")).toArrow().to_pandas()
-        table = np.zeros((FEATURES, 2 * CLASSES))
-        table[met["feature"].to_numpy(int), met["pos"].to_numpy(int)] = met["n"]
+        met = part.mapInArrow(_gradients(vocabulary, weights, bits), "part int, feature int, counts binary")
+        met = met.groupBy("part").applyInArrow(_summed, "feature int, counts binary").toArrow()
+        table = np.zeros((4 << bits, 2 * CLASSES))
+        table[met["feature"].to_numpy()] = _packed(met, "counts", "<f4").reshape(-1, 2 * CLASSES)
         expected, observed = table[:, :CLASSES], table[:, CLASSES:]
         weights[:-1] += np.log((observed + 5) / (expected + 5)).astype(np.float32) * STEP_SIZE
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _scores(vocabulary, weights, np.log10(class_sizes)),
+    docs, shards = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), total // SHARD_TOKENS + 1
+    blocks = training.mapInArrow(_taught(vocabulary, class_sizes, shards), _BLOCK_SCHEMA).unionByName(
+        docs.mapInArrow(_asked(vocabulary, class_sizes, shards), _BLOCK_SCHEMA)
+    )
+    contexts = blocks.groupBy("shard").applyInArrow(_context_logs, "doc_id long, context_log double")
+    rows = docs.mapInArrow(
+        _scores(vocabulary, weights, np.log10(class_sizes), bits),
         "doc_id long, word long, n long, n_known long, counts_log double, context_log double",
     )
     # Rows of a document as a whole have no word; a key of their own spreads them.
     keyed = rows.withColumn("whole", F.col("word").isNull()).withColumn("word", F.coalesce("word", F.xxhash64("doc_id")))
     found = keyed.join(counts, "word", "left").withColumn("c", F.when(~F.col("whole"), F.coalesce("c", F.lit(0))))
-    sums = found.groupBy("doc_id").agg(
+    sums = found.unionByName(contexts, allowMissingColumns=True).groupBy("doc_id").agg(
         F.sum(F.when(F.col("whole"), F.col("n"))).alias("n_tokens"),
         F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(F.col("n_known"))).alias("n_known"),
         F.sum(F.when(F.col("c") > 0, F.col("n") * F.log10(F.col("c") + 1)).otherwise(F.col("counts_log"))).alias("counts_log"),
