@@ -19,8 +19,14 @@ from starmart.session import shared_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Set ``lang`` where it is missing; drop documents in which no language can be seen."""
-    found = language_id.identify(F.col("text"), language_id.fit(docs))["lang"]
+    """Set ``lang`` where it is missing; drop documents in which no language can be seen.
+
+    If no document has a ``lang`` to learn from, all documents with a letter stay as they are.
+    """
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(F.col("text"), model)["lang"]
     known = docs.withColumn("lang_found", found).filter(F.col("lang_found") != language_id.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_found")).select(docs.columns)
 
