@@ -89,19 +89,20 @@ def _ridge(kernel: np.ndarray, y: np.ndarray, penalty: float = 0.01, rounds: int
 def fit(labelled: DataFrame, max_rows: int = 2000) -> LanguageModel | None:
     """Learn from rows with ``text`` and ``lang``; rows where either is null are left out.
 
-    About ``max_rows`` rows, equally many of each language where there are enough, are drawn by a hash
-    of their text. Their whole texts are turned into trigram shares by the executors; the driver
+    About ``max_rows`` distinct texts, equally many of each language where there are enough, are drawn by
+    their hash; copies count once. Their whole texts are turned into trigram shares by the executors; the driver
     gets only those. Without labelled rows there is no model.
     """
-    labelled = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", F.xxhash64("text").alias("key"))
+    counts = {r.lang: r["count"] for r in labelled.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     languages = sorted(counts)
     share = F.create_map(*[F.lit(v) for k in languages for v in (k, max_rows / len(languages) / counts[k])])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
+    drawn = F.pmod("key", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
     shares = F.pandas_udf(lambda s: s.map(lambda t: trigram_shares(t).astype("<f4").tobytes()), "binary")
-    rows = labelled.filter(drawn).select("lang", shares("text").alias("shares")).toArrow().to_pandas()
+    texts = labelled.filter(drawn).dropDuplicates(["lang", "key"])
+    rows = texts.select("lang", "key", shares("text").alias("shares")).toArrow().to_pandas().sort_values(["key", "lang"])
     if rows.empty:
         return None
     x = np.stack([np.frombuffer(b, "<f4") for b in rows["shares"]]).astype(float)

@@ -125,15 +125,16 @@ def label_posteriors(votes: np.ndarray, insulting: np.ndarray, missed: float, ro
 def fit(labelled: DataFrame, max_rows: int = 6_000, features: int = 200) -> ToxicityModel:
     """Learn from rows with ``text`` and ``toxic`` (0 or 1); rows where either is null are left out.
 
-    At most about ``max_rows`` rows, drawn by a hash of their text, reach the driver, each as its
-    distinct word stems and pattern flags. Without a toxic row only the built-in lexicons count.
+    At most about ``max_rows`` distinct texts, drawn by their hash, reach the driver, each as its
+    distinct word stems and pattern flags; copies count once. Without a toxic row only the built-in lexicons count.
     """
-    rows = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isNotNull())
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    rows = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic", F.xxhash64("text").alias("key"))
+    share = min(1.0, max_rows / max(rows.select("toxic", "key").distinct().count(), 1))
+    drawn = rows.filter(F.pmod("key", F.lit(1_000_003)) < share * 1_000_003).dropDuplicates(["toxic", "key"])
     stems_of = F.pandas_udf(_distinct_stems, "array<long>")
     flags = F.array(*[F.col("text").rlike(p) for p in PATTERNS.values()])
-    sample = drawn.select("toxic", flags.alias("flags"), stems_of("text").alias("stems")).toArrow().to_pandas()
+    sample = drawn.select("toxic", "key", flags.alias("flags"), stems_of("text").alias("stems")).toArrow().to_pandas()
+    sample = sample.sort_values(["key", "toxic"], ignore_index=True)
 
     lexicons = [[_stem(w) for w in words] for words in LEXICONS.values()]
     toxic = sample["toxic"].to_numpy() == 1
