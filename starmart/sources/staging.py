@@ -29,7 +29,9 @@ def read_declared(
 
     ``rename`` maps source headers (which may hold spaces, dots or ``$``) to the
     declared names.  CSV files are read as text with a header row; empty fields
-    come back as NULL and become ``''`` when landed as staging.
+    come back as NULL and become ``''`` when landed as staging.  Quoted cells may hold
+    line breaks, so a file is read by one task; the option ``multiLine="false"`` lets
+    files without such cells be split.
     """
     back = {v: k for k, v in (rename or {}).items()}
     source_schema = StructType(
@@ -38,7 +40,7 @@ def read_declared(
     reader = spark.read.options(**(options or {})).schema(source_schema)
     if fmt == "csv":
         # Columns are found by header name, whatever their order; a missing one is an error.
-        text = spark.read.options(header="true", escape='"').options(**(options or {})).csv(path)
+        text = spark.read.options(header="true", escape='"', multiLine="true").options(**(options or {})).csv(path)
         raw = text.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in source_schema.fields])
     else:
         raw = reader.format(fmt).load(path)

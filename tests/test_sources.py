@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from compare import diff
 from starmart.plans import schemas
@@ -42,3 +43,11 @@ def test_csv_columns_are_found_by_name_whatever_their_order(spark, scratch):
         file.write("canonical_name,alias_name\nLoja Norte,Lj Norte\n")
     got = read_declared(spark, path, schemas.STORE_ALIAS, fmt="csv")
     assert got.select("alias_name", "canonical_name").collect() == [("Lj Norte", "Loja Norte")]
+
+
+def test_csv_cells_keep_their_line_breaks(spark, scratch):
+    path = os.path.join(scratch, "notes.csv")
+    with open(path, "w") as f:
+        f.write('note,store\n"first\nsecond",a\nplain,b\n')
+    got = read_declared(spark, path, StructType([StructField("store", StringType()), StructField("note", StringType())]), fmt="csv")
+    assert {tuple(r) for r in got.collect()} == {("a", "first\nsecond"), ("b", "plain")}
