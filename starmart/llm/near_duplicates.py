@@ -228,13 +228,14 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
 
     Documents are linked when their sets of distinct shingles have a Jaccard similarity of at least
     ``percent``. component_id is the smallest doc_id reachable by links. Null and blank texts have no
-    shingles and are linked with nothing. Repeated rows stay and share a component.
+    shingles and are linked with nothing. Repeated rows stay and share a component. So do rows without a
+    doc_id; their component_id is null if no linked row has a doc_id.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, node long, counts array<long>"
     profile = texts.mapInArrow(_profile(words), schema).checkpoint()
-    counted = profile.filter("doc_id is null").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("n"))
+    counted = profile.filter("counts is not null").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("n"))
     excess = np.zeros(COUNTERS, np.int64)
     for pos, n in counted.collect():
         excess[pos] = n
@@ -261,7 +262,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
     more = _verified(_candidates(_across_groups(shared, groups), percent), texts, percent, words)
     groups = connected_components(links.unionByName(more).checkpoint())
 
-    placed = profile.filter("doc_id is not null").join(groups, "node", "left").select(
+    placed = profile.filter("counts is null").join(groups, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
     )
     firsts = placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
