@@ -70,14 +70,20 @@ def find_parts(docs: DataFrame) -> DataFrame:
 
 
 def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Keep strong parts, and weak parts with a complementary part starting within ``scope`` characters.
+    """Keep strong parts, and weak parts with at most ``scope`` characters between them and a complementary part.
 
-    The interval join is a range frame over each document's parts, so no pairs are built.
+    Of the complementary parts that start before a part, the one that ends last is nearest; of those after
+    it, the one that starts first. Running extremes over each document's parts give both, so no pairs are built.
     """
-    near = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-scope, scope)
+    document = Window.partitionBy("doc_id")
+    before = document.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = document.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
     def beside(kinds: tuple[str, ...]) -> Column:
-        return F.max(F.col("kind").isin(*kinds)).over(near)
+        completes = F.col("kind").isin(*kinds)
+        since = F.col("start") - F.max(F.when(completes, F.col("end"))).over(before)
+        until = F.min(F.when(completes, F.col("start"))).over(after) - F.col("end")
+        return F.coalesce(F.least(since, until) <= scope, F.lit(False))
 
     completed = F.col("kind").isin(*STRONG)
     for weak, kinds in COMPLETES.items():
