@@ -14,5 +14,9 @@ Every operator takes a DataFrame of documents with at least ``doc_id`` and ``tex
 * ``decontamination``  benchmark passages in training text
 * ``warc``             web archive writing, reading and capture index
 * ``quality``          line-first cleaning and document rules
+* ``prefix_trie``      conversations that share their first turns, as weighted prefixes
+* ``filter_audit``     what text filters remove in every order of applying them
+* ``ordered_packing``  sequences cut from the stream of documents with little padding
+* ``tokens``           token ids of whole columns of text
 * ``queries``          one job per operator, taking ``(spark, source_dir)``
 """

@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import credentials, decontamination, language_id, language_model, near_duplicates, packing, quality, sharding, toxicity, warc
+from starmart.llm import (
+    credentials, decontamination, filter_audit, language_id, language_model, near_duplicates, ordered_packing, packing,
+    prefix_trie, quality, sharding, toxicity, warc,
+)
 from starmart.llm.columns import held_out
 from starmart.session import shared_dir
 
@@ -108,3 +111,27 @@ def find_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality counts and whether line-first cleaning keeps it."""
     return quality.judge_documents(_table(spark, source_dir, "documents")).drop("clean_text")
+
+
+def build_conversation_trie(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trie of all conversations, once groups of five share the opening of their first member.
+
+    How many of its own turns a conversation gives up for that is a hash of its id, from 0 to 8.
+    """
+    conv_id = F.col("conv_id")
+    turns = prefix_trie.share_openings(
+        prefix_trie.order_turns(_table(spark, source_dir, "conversations")),
+        family=conv_id - conv_id % 5, borrowed=F.crc32(conv_id.cast("string")) % 9,
+    )
+    return prefix_trie.build_trie(turns)
+
+
+def audit_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def pack_documents_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces, cut from one stream into sequences of at most 4,096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return ordered_packing.pack_in_order(_table(spark, source_dir, "documents"), tokenizer)
