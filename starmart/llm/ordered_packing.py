@@ -122,13 +122,14 @@ class _Stream:
         cost = self.penalties
         cuts = np.append(ends, sentences)
         kinds = np.append(np.full(len(ends), cost.sequence), np.full(len(sentences), cost.sequence + cost.sentence))
-        cuts, kinds = self._with_word_cuts(np.append(0, np.sort(cuts)), kinds[np.argsort(cuts)])
+        step = max(self.planner.capacity // 64, 1)
+        cuts, kinds = self._with_word_cuts(np.append(0, np.sort(cuts)), kinds[np.argsort(cuts)], step)
         self.cuts, self.kinds = np.append(self.cuts, cuts + end), np.append(self.kinds, kinds)
         self.ids = np.append(self.ids, ids)
         self.doc_ids.extend(doc_ids)
         self.doc_starts = np.append(self.doc_starts, ends + end)
 
-    def _with_word_cuts(self, edges: np.ndarray, kinds: np.ndarray, step: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    def _with_word_cuts(self, edges: np.ndarray, kinds: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
         """Add a cut after every ``step`` tokens that have none; ``edges`` begins where the stretch does."""
         inner = np.maximum(np.diff(edges) - 1, 0) // step
         nth = np.arange(inner.sum()) - np.repeat(np.cumsum(inner) - inner, inner) + 1
