@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def version_of(columns: Sequence[str], key: str, version_col: str) -> F.Column:
+    """A row's columns but the key, in the order that tells the later of two versions of a key."""
+    return F.struct(version_col, *[c for c in columns if c not in (key, version_col)])
+
+
 def latest_per_key(
     df: DataFrame,
     key: str,

@@ -9,6 +9,8 @@ optional, because no report reads it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def current_order_snapshots(orders: DataFrame) -> DataFrame:
 
 
 def order_rows(
-    current: DataFrame, store_alias: DataFrame, dim_loja: DataFrame, dim_categoria: DataFrame
+    current: DataFrame, store_alias: DataFrame, dim_loja: DataFrame, dim_categoria: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Fact columns (without ``sk_pedido``) from current snapshot rows."""
+    """Fact columns (without ``sk_pedido``) from current snapshot rows, and those of their own columns named by ``keep``."""
     parsed = cleansing.with_lags(current)
     with_store = cleansing.resolve_store_key(parsed, store_alias, dim_loja)
     with_category = cleansing.resolve_category_key(with_store, dim_categoria)
@@ -42,6 +44,7 @@ def order_rows(
         cleansing.item_count().alias("qt_itens"),
         cleansing.net_value().alias("vl_liquido"),
         *[F.col(c) for c in schemas.LAG_COLUMNS],
+        *keep,
     )
 
 

@@ -1,21 +1,16 @@
-"""Incremental maintenance: the order fact merged batch by batch, and Type 1 store changes.
-
-The stored order state is the current raw snapshot of every order plus its
-order key; the fact is derived from it by the same rules as a full build.  A
-batch may hold several days: rows are reduced to the latest snapshot per order,
-new orders are numbered after the current maximum key in (batch, order number)
-order, exactly as if the days had been applied one after another.
-"""
+"""Incremental maintenance: the order fact merged batch by batch, and Type 1 store changes."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import add_dense_key
-from starmart.operators.snapshots import latest_per_key
-from starmart.operators.versioned import VersionedTable
-from starmart.plans import dimensions, fact, schemas
+from starmart.operators.ranged import RangedTable
+from starmart.plans import dimensions, schemas
+from starmart.plans.stored_fact import StoredFact, row_hash
 from starmart.plans.warehouse import RawTables
 
 ORDER_COLUMNS = [f.name for f in schemas.ORDER_EXTRACT.fields]
@@ -28,93 +23,37 @@ def _max_key(df: DataFrame, key: str) -> int:
     return 0 if row is None or row[0] is None else int(row[0])
 
 
-def merge_order_batch(state: DataFrame | None, batch: DataFrame, batch_col: str = "_batch") -> DataFrame:
-    """New order state (raw current snapshot + ``sk_pedido``) after merging ``batch``.
-
-    ``batch`` holds order-extract rows plus ``batch_col`` (sortable batch id).
-    A stored snapshot is replaced only by a later one (ties broken by the
-    columns in table order), so late rows with older extraction times never win.
-    """
-    firsts = batch.groupBy("order_no").agg(F.min(batch_col).alias("_first_batch"))
-    rows = batch.select(*ORDER_COLUMNS)
-    if state is None:
-        merged = latest_per_key(rows, "order_no", "extracted_at", count_col=None)
-        start = 1
-        new_orders = firsts
-        kept_keys = None
-    else:
-        merged = latest_per_key(
-            state.select(*ORDER_COLUMNS).unionByName(rows), "order_no", "extracted_at", count_col=None
-        )
-        start = _max_key(state, "sk_pedido") + 1
-        kept_keys = state.select("order_no", "sk_pedido")
-        new_orders = firsts.join(kept_keys, "order_no", "left_anti")
-    numbered = add_dense_key(new_orders, ["_first_batch", "order_no"], "sk_pedido", dtype="bigint", start=start)
-    keys = numbered.select("order_no", "sk_pedido")
-    if kept_keys is not None:
-        keys = keys.unionByName(kept_keys)
-    return merged.join(keys, "order_no")
-
-
-def _news(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """The rows that a merge into ``state`` could take something from."""
-    content = F.xxhash64(*ORDER_COLUMNS)
-    stored = state.select("order_no", F.col("extracted_at").alias("_stored_at"), content.alias("_stored"))
-    newer = F.col("_stored_at").isNull() | (F.col("extracted_at") > F.col("_stored_at"))
-    tied = (F.col("extracted_at") == F.col("_stored_at")) & (content != F.col("_stored"))
-    return rows.join(stored, "order_no", "left").where(newer | tied).select(rows.columns)
-
-
-def apply_order_batches(
-    spark: SparkSession, table: VersionedTable, rows: DataFrame, batch_col: str = "_batch"
-) -> int | None:
-    """Merge the rows that are news to the stored state; returns the committed version (or None).
-
-    What is new is told by the rows, not by their batch: a row counts if its order is unknown or its
-    snapshot is neither older than the stored one nor equal to it. So rows that arrive late for a day
-    that was merged before still get in, and a rerun over the same rows writes nothing.
-    """
-    state = table.read()
-    pending = rows if state is None else _news(rows, state)
-    batches = sorted(r[0] for r in pending.select(batch_col).distinct().collect())
-    if not batches:
-        return table.current_version()
-    merged = merge_order_batch(state, pending, batch_col)
-    return table.commit(merged, batches)
-
-
-def fact_from_state(state: DataFrame, raw: RawTables, dim_loja: DataFrame, dim_categoria: DataFrame) -> DataFrame:
-    """The fact rows of the stored order state, keeping each order's stored key."""
-    rows = fact.order_rows(state, raw.store_alias, dim_loja, dim_categoria)
-    keyed = rows.join(state.select(F.col("order_no").alias("numero_pedido"), "sk_pedido"), "numero_pedido")
-    return keyed.select(*[F.col(f.name) for f in schemas.FATO_PEDIDO.fields])
-
-
 def upsert_order_fact_by_day(
     spark: SparkSession, raw: RawTables, root: str, cutoff: str = DEFAULT_ORDER_CUTOFF, days_per_merge: int | None = None
 ) -> DataFrame:
-    """Initial load before ``cutoff``, then one batch per extraction day, merged in day order.
+    """Initial load before ``cutoff``, then one batch per extraction day, merged in day order; returns the stored fact.
 
-    ``days_per_merge`` groups consecutive pending days into one merge (the
-    result is the same as applying them one by one); ``None`` merges all
-    pending days at once.
+    A day counts as applied as long as its rows are those that were merged, so rows delivered late for it
+    still get in, and a rerun over the same rows only reads them. ``days_per_merge`` groups consecutive pending
+    days into one merge (the result is the same as applying them one by one); ``None`` merges all at once.
     """
+    stored = StoredFact(
+        spark, os.path.join(root, "fato"), raw.store_alias,
+        dimensions.build_store_dim(raw.store_registry), dimensions.build_category_dim(raw.order_extract),
+    )
+    stored.refresh_keys()
     initial = F.col("extracted_at") < F.lit(cutoff).cast("timestamp_ntz")
-    day = F.when(initial, F.lit("0000-00-00")).otherwise(F.col("extracted_at").cast("date").cast("string"))
-    rows = raw.order_extract.withColumn("_batch", day)
-    table = VersionedTable(spark, root + "/state")
-    if table.current_version() is None:
-        table.commit(merge_order_batch(None, rows.where(F.col("_batch") == "0000-00-00")), ["0000-00-00"])
-    if days_per_merge is None:
-        apply_order_batches(spark, table, rows)
+    day = F.when(initial, F.lit("initial load")).otherwise(F.col("extracted_at").cast("date").cast("string"))
+    rows = raw.order_extract.withColumn("_batch", F.when(initial, F.lit("")).otherwise(day))
+    content = F.sum(row_hash(*ORDER_COLUMNS).cast("decimal(38,0)"))
+    found = rows.groupBy("_batch").agg(F.concat_ws(" ", F.first(day), F.count("*"), content).alias("name")).collect()
+    applied = stored.table.batches()
+    pending = sorted((r["_batch"], r["name"]) for r in found if r["name"] not in applied)
+    if pending and pending[0][0] == "":
+        groups = [pending[:1]]
+        pending = pending[1:]
     else:
-        pending_days = sorted(r[0] for r in rows.select("_batch").distinct().collect())
-        for i in range(0, len(pending_days), days_per_merge):
-            chunk = pending_days[i : i + days_per_merge]
-            apply_order_batches(spark, table, rows.where(F.col("_batch").isin(*chunk)))
-    dim_loja = dimensions.build_store_dim(raw.store_registry)
-    dim_categoria = dimensions.build_category_dim(raw.order_extract)
-    return fact_from_state(table.read(), raw, dim_loja, dim_categoria)
+        groups = []
+    step = days_per_merge or max(len(pending), 1)
+    groups += [pending[i : i + step] for i in range(0, len(pending), step)]
+    for group in groups:
+        stored.merge(rows.where(F.col("_batch").isin([b for b, _ in group])), [name for _, name in group], "_batch")
+    return stored.read()
 
 
 def merge_store_dim(dim: DataFrame, changes: DataFrame) -> DataFrame:
@@ -140,11 +79,17 @@ def merge_store_dim_changes(
 ) -> DataFrame:
     """Initial store dimension from versions before ``cutoff``, then the registry's current state merged.
 
-    Every run merges again, so versions that were delivered since the last run are never missed.
+    Every run merges again, so versions that were delivered since the last run are never missed; a run that
+    changes no store writes nothing.
     """
-    table = VersionedTable(spark, root + "/dim_loja")
-    if table.current_version() is None:
+    table = RangedTable(spark, os.path.join(root, "dim_loja"), "cod_loja")
+    everything = table.range_of(1 << 20)  # the dimension is small enough to be one range
+    if table.last_commit() is None:
         before = raw.store_registry.where(F.col("updated_at") < F.lit(cutoff).cast("timestamp_ntz"))
-        table.commit(dimensions.build_store_dim(before), ["initial"])
-    table.commit(merge_store_dim(table.read(), raw.store_registry), ["registry"])
+        table.commit(dimensions.build_store_dim(before), everything, ["initial"], {}, {"rows": F.count("*")})
+    current = table.read()
+    merged = merge_store_dim(current, raw.store_registry)
+    if merged.exceptAll(current).isEmpty():
+        return current
+    table.commit(merged, everything, ["registry"], {}, {"rows": F.count("*")})
     return table.read()

@@ -1,23 +1,20 @@
 """The order fact and its data-gap counts maintained from the order extract read as a stream.
 
-The extract folder is read with Structured Streaming (declared schema, file
-source).  Each micro-batch is merged into the stored order state inside
-``foreachBatch``: snapshots are reduced to the latest per order, a stored row
-is replaced only by a later snapshot, and new orders get keys above the
-current maximum.  Progress is checkpointed by the stream, and every merged
-batch id is logged with the state version it produced, so a batch replayed
-after a failure is skipped: restarts neither lose nor duplicate orders.
+The extract folder is read with Structured Streaming (declared schema, file source), and each micro-batch is
+merged into the stored fact inside ``foreachBatch``. Progress is checkpointed by the stream, and every merged
+batch is recorded with the fact, so a batch replayed after a failure is skipped: restarts neither lose
+nor duplicate orders.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.operators.versioned import VersionedTable
-from starmart.plans import dimensions, incremental, reports, schemas
+from starmart.plans import dimensions, schemas
+from starmart.plans.stored_fact import StoredFact
 from starmart.plans.warehouse import RawTables, read_raw
 from starmart.session import path_kind
 from starmart.sources.tables import refresh_table
@@ -40,74 +37,51 @@ def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.option("pathGlobFilter", f"{stem}*{ext}").parquet(folder)
 
 
-def _merge_batch(table: VersionedTable, after_merge=None):
+def maintain_order_fact(stored: StoredFact, source: DataFrame, root: str, after_merge: Callable[[], None] | None = None) -> None:
+    """Merge all that the stream has into the stored fact; ``after_merge`` runs after every micro-batch."""
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{batch_id:012d}"
-        if tag in table.applied():
-            # The run may have stopped between the merge and what follows it.
-            if after_merge is not None:
-                after_merge(table.read())
-            return
-        rows = batch.withColumn("_batch", F.lit(tag))
-        merged = incremental.merge_order_batch(table.read(), rows, "_batch")
-        version = table.commit(merged, [tag])
+        name = f"{batch_id:012d}"
+        if name not in stored.table.batches():
+            stored.merge(batch, [name])
+        # Also for a replayed batch: the run may have stopped between the merge and what follows it.
         if after_merge is not None:
-            after_merge(table.spark.read.parquet(table.version_path(version)))
-
-    return merge
-
+            after_merge()
 
-def maintain_order_state(
-    spark: SparkSession,
-    source: DataFrame,
-    root: str,
-    after_merge=None,
-) -> VersionedTable:
-    """Run the stream until the available input is consumed; returns the stored state table."""
-    table = VersionedTable(spark, os.path.join(root, "state"))
     query = (
-        source.writeStream.foreachBatch(_merge_batch(table, after_merge))
+        source.writeStream.foreachBatch(merge)
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table
 
 
-def _fact(state: DataFrame, raw: RawTables) -> DataFrame:
-    """The fact of the stored state; categories also come from files that joined the stream later."""
-    categories = raw.order_extract.select("category").unionByName(state.select("category"))
-    dim_loja = dimensions.build_store_dim(raw.store_registry)
-    return incremental.fact_from_state(state, raw, dim_loja, dimensions.build_category_dim(categories))
+def _stored_fact(spark: SparkSession, raw: RawTables, root: str) -> StoredFact:
+    dim_loja, dim_categoria = dimensions.build_store_dim(raw.store_registry), dimensions.build_category_dim(raw.order_extract)
+    stored = StoredFact(spark, os.path.join(root, "fato"), raw.store_alias, dim_loja, dim_categoria)
+    stored.refresh_keys()
+    return stored
 
 
 def run_order_fact_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Stream ``source_dir``'s order extract into the stored fact; returns the fact after the stream."""
-    raw = read_raw(spark, source_dir)
-    table = maintain_order_state(spark, order_stream(spark, os.path.join(source_dir, "order_extract.parquet")), root)
-    path = os.path.join(root, "fato_pedido")
-    refresh_table(_fact(table.read(), raw), path)
-    return spark.read.parquet(path)
+    stored = _stored_fact(spark, read_raw(spark, source_dir), root)
+    maintain_order_fact(stored, order_stream(spark, os.path.join(source_dir, "order_extract.parquet")), root)
+    return stored.read()
 
 
 def run_data_gap_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Keep the four data-gap counts of current orders up to date as the extract streams in."""
-    raw = read_raw(spark, source_dir)
-    gaps_path = os.path.join(root, "lacunas")
-
-    def publish(state: DataFrame) -> None:
-        refresh_table(reports.data_gap_report(_FactOnly(_fact(state, raw))), gaps_path)
-
-    table = maintain_order_state(
-        spark, order_stream(spark, os.path.join(source_dir, "order_extract.parquet")), root, publish
-    )
-    publish(table.read())
-    return spark.read.parquet(gaps_path)
+    """Keep the four data-gap counts of current orders up to date as the extract streams in.
 
+    The counts come from the ranges of the fact that a micro-batch rewrites, and from what was counted
+    in all others before.
+    """
+    stored, path = _stored_fact(spark, read_raw(spark, source_dir), root), os.path.join(root, "lacunas")
 
-class _FactOnly:
-    """Minimal warehouse view for reports that read only the fact."""
+    def publish() -> None:
+        refresh_table(stored.gap_counts(), path)
 
-    def __init__(self, fato_pedido: DataFrame):
-        self.fato_pedido = fato_pedido
+    maintain_order_fact(stored, order_stream(spark, os.path.join(source_dir, "order_extract.parquet")), root, publish)
+    publish()
+    return spark.read.parquet(path)

@@ -1,15 +1,18 @@
 """Batch merges and the streaming upsert end where a full build ends, and reruns change nothing."""
 
+import datetime as dt
 import os
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import diff
-from starmart.plans import dimensions, fact, incremental
+from starmart.plans import dimensions, fact, incremental, schemas
 from starmart.plans.warehouse import RawTables, read_raw
-from starmart.streaming.order_fact import maintain_order_state, order_stream
+from starmart.plans.stored_fact import StoredFact
+from starmart.streaming.order_fact import maintain_order_fact, order_stream
 
 FACT_COLS_BUT_KEY = [
     "numero_pedido", "sk_tempo_pedido", "sk_tempo_entrega", "sk_loja", "sk_categoria", "houve_desconto",
@@ -30,6 +33,13 @@ def full_fact(raw):
     return fact.build_order_fact(raw.order_extract, raw.store_alias, dl, dc)
 
 
+@pytest.fixture()
+def stored(spark, raw, scratch):
+    """An empty stored fact."""
+    dims = dimensions.build_store_dim(raw.store_registry), dimensions.build_category_dim(raw.order_extract)
+    return StoredFact(spark, os.path.join(scratch, "fato"), raw.store_alias, *dims)
+
+
 def rows(df, cols):
     return [tuple(r) for r in df.select(*cols).collect()]
 
@@ -76,7 +86,7 @@ def test_store_dimension_merge_keeps_keys_and_equals_full_build(spark, raw, scra
     assert diff(rows(again, merged.columns), rows(merged, merged.columns)) == ""
 
 
-def test_stream_in_several_batches_with_a_restart(spark, raw, full_fact, scratch):
+def test_stream_in_several_batches_with_a_restart(spark, raw, full_fact, stored, scratch):
     src = os.path.join(scratch, "extract")
     ordered = raw.order_extract.withColumn("_m", F.date_format("extracted_at", "yyyy-MM"))
     months = sorted(r[0] for r in ordered.select("_m").distinct().collect())
@@ -100,12 +110,9 @@ def test_stream_in_several_batches_with_a_restart(spark, raw, full_fact, scratch
         return flat
 
     root = os.path.join(scratch, "stream")
-    table = maintain_order_state(spark, order_stream(spark, stage(half), max_files_per_trigger=2), root)
-    table = maintain_order_state(spark, order_stream(spark, stage(len(months)), max_files_per_trigger=2), root)
-    table = maintain_order_state(spark, order_stream(spark, stage(len(months)), max_files_per_trigger=2), root)
-    dl = dimensions.build_store_dim(raw.store_registry)
-    dc = dimensions.build_category_dim(raw.order_extract)
-    got = incremental.fact_from_state(table.read(), raw, dl, dc)
+    for arrived in (half, len(months), len(months)):
+        maintain_order_fact(stored, order_stream(spark, stage(arrived), max_files_per_trigger=2), root)
+    got = stored.read()
     assert diff(rows(got, FACT_COLS_BUT_KEY), rows(full_fact, FACT_COLS_BUT_KEY)) == ""
     assert got.select("sk_pedido").distinct().count() == got.count()
     assert got.where(F.col("sk_pedido") < 1).count() == 0
@@ -148,8 +155,65 @@ def test_registry_versions_delivered_later_are_merged(spark, raw, scratch):
     assert diff(rows(got, columns), rows(full, columns)) == ""
 
 
-def test_stream_reads_a_folder_given_as_a_uri(spark, raw, scratch):
+def test_stream_reads_a_folder_given_as_a_uri(spark, raw, stored, scratch):
     folder = os.path.join(scratch, "extract.parquet")
     raw.order_extract.limit(50).write.parquet(folder)
-    table = maintain_order_state(spark, order_stream(spark, f"file://{folder}"), os.path.join(scratch, "uri"))
-    assert table.read().count() == spark.read.parquet(folder).select("order_no").distinct().count()
+    maintain_order_fact(stored, order_stream(spark, f"file://{folder}"), os.path.join(scratch, "uri"))
+    assert stored.read().count() == spark.read.parquet(folder).select("order_no").distinct().count()
+
+
+def snapshots(spark, *rows):
+    """Order snapshots made up for the test: number, hour of extraction and some columns."""
+    made = [dict.fromkeys(incremental.ORDER_COLUMNS) | {"order_no": f"PD{n:06d}", "extracted_at": dt.datetime(2024, 5, 1, hour), **more} for n, hour, more in rows]
+    return spark.createDataFrame([tuple(r[c] for c in incremental.ORDER_COLUMNS) for r in made], schemas.ORDER_EXTRACT)
+
+
+def test_among_equally_late_snapshots_the_greater_one_stays(spark, stored):
+    lower, greater = {"invoiced_on": "2024-04-02"}, {"picked_on": "2024-04-02"}
+    stored.merge(snapshots(spark, (1, 5, lower)), ["a"])
+    # The date moved to another column and nothing else changed.
+    assert stored.merge(snapshots(spark, (1, 5, greater)), ["b"])
+    before = stored.table.read().inputFiles()
+    assert not stored.merge(snapshots(spark, (1, 5, lower), (1, 4, {"picked_on": "2024-04-09"})), ["c"])
+    assert stored.table.read().inputFiles() == before
+    assert stored.table.read().select("picked_on", "invoiced_on").collect() == [("2024-04-02", None)]
+    assert stored.table.batches() == {"a", "b", "c"}
+
+
+def test_a_batch_rewrites_only_the_ranges_it_changes(spark, stored):
+    stored.merge(snapshots(spark, *[(n, 1, {"net_value": "10"}) for n in range(500)]), ["load"])
+    before = set(stored.table.read().inputFiles())
+    assert stored.gap_counts().collect()[3].quantidade == 0
+    stored.merge(snapshots(spark, (7, 2, {"net_value": "25"}), (8, 2, {}), (9, 0, {"net_value": "1"}), (900, 2, {"net_value": "3"})), ["day"])
+    after = set(stored.table.read().inputFiles())
+    assert len(before & after) >= 0.8 * len(before)
+    got = {r.numero_pedido: (r.sk_pedido, r.vl_liquido) for r in stored.read().collect()}
+    assert len(got) == 501 and got["PD000007"] == (8, 25) and got["PD000009"] == (10, 10) and got["PD000900"] == (501, 3)
+    assert [r.quantidade for r in stored.gap_counts().collect()] == [501, 501, 501, 1]
+
+
+def test_renumbered_stores_reach_the_stored_fact(spark, raw, stored, scratch):
+    named = [(n, 1, {"store_name": r.store_name}) for n, r in enumerate(raw.store_registry.select("store_name").distinct().limit(9).collect())]
+    stored.merge(snapshots(spark, *named), ["a"])
+    old = dict(stored.read().select("numero_pedido", "sk_loja").collect())
+    _, dim_loja, dim_categoria = stored.lookups
+    moved = dim_loja.withColumn("sk_loja", F.when(F.col("sk_loja") > 0, F.col("sk_loja") + 1000).otherwise(F.col("sk_loja")))
+    again = StoredFact(spark, stored.table.root, raw.store_alias, moved, dim_categoria)
+    again.refresh_keys()
+    assert dict(again.read().select("numero_pedido", "sk_loja").collect()) == {n: k + 1000 if k > 0 else k for n, k in old.items()}
+
+
+def test_counts_survive_a_stop_between_merge_and_publishing(spark, stored, scratch):
+    folder = os.path.join(scratch, "extract.parquet")
+    snapshots(spark, (1, 1, {"net_value": "5"}), (2, 1, {}), (2, 2, {"net_value": "6"}), (3, 1, {})).write.parquet(folder)
+
+    def stop():
+        raise RuntimeError("stopped for the test")
+
+    published = []
+    with pytest.raises(StreamingQueryException):
+        maintain_order_fact(stored, order_stream(spark, folder), os.path.join(scratch, "run"), stop)
+    maintain_order_fact(
+        stored, order_stream(spark, folder), os.path.join(scratch, "run"), lambda: published.append([r.quantidade for r in stored.gap_counts().collect()])
+    )
+    assert published == [[3, 3, 3, 1]] and stored.read().count() == 3
