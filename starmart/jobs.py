@@ -28,7 +28,9 @@ from starmart.functions import (
 )
 from starmart.functions.rules import band
 from starmart.operators.sketches import approx_distinct_per_column, approx_quantiles_by_group
-from starmart.plans import audits, cleansing, dimensions, fact, incremental, reports, rules, similarity
+from starmart.plans import (
+    audits, cleansing, comparisons, deliveries, dimensions, fact, history, incremental, reports, rules, schemas, similarity,
+)
 from starmart.plans.warehouse import (
     RawTables,
     Warehouse,
@@ -38,7 +40,7 @@ from starmart.plans.warehouse import (
     write_warehouse,
 )
 from starmart.session import output_root
-from starmart.sources.staging import land_staging
+from starmart.sources.staging import land_staging, read_csv_deliveries
 from starmart.sources.tables import refresh_table
 from starmart.operators.quality import row_counts
 
@@ -80,6 +82,19 @@ def ingest_store_alias(spark: SparkSession, source_dir: str) -> DataFrame:
     return _ingest(spark, source_dir, "store_alias")
 
 
+def load_csv_staging(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """CSV deliveries landed as the four staging tables, replaced on rerun; returns the order table.
+
+    ``deliveries_dir`` holds a folder of CSV files per extract. Columns are found by header name; order
+    files use the order system's own names.
+    """
+    root = output_root(spark, deliveries_dir, "staging")
+    for name, schema in schemas.RAW_SCHEMAS.items():
+        headers = schemas.ORDER_FILE_HEADERS if name == "order_extract" else None
+        land_staging(read_csv_deliveries(spark, os.path.join(deliveries_dir, name), schema, headers), os.path.join(root, name))
+    return spark.read.parquet(os.path.join(root, "order_extract"))
+
+
 # ---------------------------------------------------------------- row-level cleansing
 
 
@@ -233,6 +248,11 @@ def build_store_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, source_dir, "dim_loja", dim)
 
 
+def build_store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store dimension with history: one row per period in which a store's attributes stayed the same (written)."""
+    return _written(spark, source_dir, "dim_loja_historico", history.build_store_history(_raw(spark, source_dir).store_registry))
+
+
 def build_calendar_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension from the first order day to the last delivery, with the unknown day (written)."""
     orders = _raw(spark, source_dir).order_extract
@@ -321,6 +341,37 @@ lead_time_trend_by_size = _report("lead_time_trend_by_size")
 delivery_sla_by_region = _report("delivery_sla_by_region")
 
 
+def revenue_by_tier_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per franchise tier that the store held when the order was placed, beside revenue by today's tier."""
+    raw, wh = _warehouse(spark, source_dir)
+    return history.revenue_by_tier_at_order(wh, history.build_store_history(raw.store_registry))
+
+
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue as known when the month closed and as known now, with late orders."""
+    return history.monthly_revenue_restatement(_raw(spark, source_dir).order_extract)
+
+
+def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undelivered orders per store size and pending stage, with their value and waiting days."""
+    return deliveries.open_order_backlog(*_warehouse(spark, source_dir))
+
+
+def predict_delivery_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A forecast delivery date for every order invoiced since July 2024, from earlier deliveries."""
+    return deliveries.predict_delivery_dates(*_warehouse(spark, source_dir))
+
+
+def discount_effect_like_for_like(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean order value with and without discount per channel, among like orders only."""
+    return comparisons.discount_effect_like_for_like(_warehouse(spark, source_dir)[1])
+
+
+def expansion_market_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cities ranked as sites for the next store by items sold per thousand inhabitants."""
+    return comparisons.expansion_market_ranking(_warehouse(spark, source_dir)[1])
+
+
 def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse, run the ten reports on the written tables, write each to its folder."""
     raw = _raw(spark, source_dir)

@@ -69,10 +69,14 @@ def build_calendar_dim(
 
 def store_rows(registry: DataFrame) -> DataFrame:
     """Current-state store attributes (latest registry version per code), without keys."""
-    latest = latest_per_key(registry, "store_code", "updated_at", count_col=None)
+    return store_attributes(latest_per_key(registry, "store_code", "updated_at", count_col=None))
+
+
+def store_attributes(versions: DataFrame, *keep: str) -> DataFrame:
+    """Store attributes of registry versions, with the versions' own columns named by ``keep``."""
     name = F.trim("store_name")
     area = parse_whole_number("sales_area_m2")
-    return latest.select(
+    return versions.select(
         F.col("store_code").alias("cod_loja"),
         match_key(name).alias("chave_loja"),
         name.alias("nome_loja"),
@@ -84,6 +88,7 @@ def store_rows(registry: DataFrame) -> DataFrame:
         band(area, rules.SIZE_BANDS, rules.UNKNOWN).alias("porte"),
         capitalize_label("franchise_tier").alias("faixa_franquia"),
         capitalize_label("store_format").alias("formato_loja"),
+        *keep,
     )
 
 

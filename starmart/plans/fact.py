@@ -26,9 +26,9 @@ def current_order_snapshots(orders: DataFrame) -> DataFrame:
 
 
 def order_rows(
-    current: DataFrame, store_alias: DataFrame, dim_loja: DataFrame, dim_categoria: DataFrame, keep: Sequence[str] = ()
+    current: DataFrame, store_alias: DataFrame, dim_loja: DataFrame, dim_categoria: DataFrame, keep: Sequence[str | F.Column] = ()
 ) -> DataFrame:
-    """Fact columns (without ``sk_pedido``) from current snapshot rows, and those of their own columns named by ``keep``."""
+    """Fact columns (without ``sk_pedido``) from current snapshot rows, and whatever of theirs ``keep`` selects."""
     parsed = cleansing.with_lags(current)
     with_store = cleansing.resolve_store_key(parsed, store_alias, dim_loja)
     with_category = cleansing.resolve_category_key(with_store, dim_categoria)

@@ -27,6 +27,24 @@ ORDER_EXTRACT = StructType(
     + [StructField("extracted_at", TimestampNTZType(), True)]
 )
 
+# Column names of the order system's own files.
+ORDER_FILE_HEADERS = {
+    "order_no": "NumeroPedido",
+    "ordered_at": "DtHoraPedido",
+    "integrated_at": "DtHoraIntegracaoERP",
+    "store_code": "Cod Loja",
+    "store_name": "Loja-Nome",
+    "category": "CategoriaProduto",
+    "discount": "HouveDesconto",
+    "channel": "CanalPedido",
+    "items": "QTD.Itens",
+    "net_value": "ValorLiquidoPedido(R$)",
+    "picked_on": "Dt Separacao Estoque",
+    "invoiced_on": "DtNotaFiscal",
+    "dispatched_on": "Dt_Despacho_Transportadora",
+    "delivered_on": "DtEntregaCliente",
+}
+
 STORE_REGISTRY = StructType(
     _text(
         "store_code", "store_name", "city", "state", "mesoregion", "city_population",
