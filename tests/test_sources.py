@@ -1,13 +1,15 @@
 """Declared-schema ingestion: CSV and Parquet extracts land as the same staging table."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from compare import diff
 from starmart.plans import schemas
-from starmart.sources.staging import land_staging, read_declared
+from starmart.sources.staging import land_staging, read_csv_deliveries, read_declared
 
 
 def test_csv_round_trip_keeps_text_and_fills_blanks(spark, data_dir, scratch):
@@ -51,3 +53,27 @@ def test_csv_cells_keep_their_line_breaks(spark, scratch):
         f.write('note,store\n"first\nsecond",a\nplain,b\n')
     got = read_declared(spark, path, StructType([StructField("store", StringType()), StructField("note", StringType())]), fmt="csv")
     assert {tuple(r) for r in got.collect()} == {("a", "first\nsecond"), ("b", "plain")}
+
+
+def test_csv_deliveries_are_read_by_header(spark, scratch):
+    schema = StructType([StructField("name", StringType()), StructField("qty", StringType()), StructField("at", TimestampNTZType())])
+    headers = {"qty": "QTD.Itens"}
+    folder = os.path.join(scratch, "deliveries")
+    os.makedirs(folder)
+    files = {
+        "a.csv": 'at,name,extra,QTD.Itens\n2024-01-02 03:04:05.000006,"é, ""x""\nnext line",1, 2 \n',
+        "b.csv": "﻿name,QTD.Itens,at\n,3,2024-01-02T00:00:00\n, ,\n",
+        "c.csv": "QTD.Itens,at,name\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    got = read_csv_deliveries(spark, folder, schema, headers)
+    assert got.schema == schema
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [('é, "x"\nnext line', " 2 ", dt.datetime(2024, 1, 2, 3, 4, 5, 6)), (None, "3", dt.datetime(2024, 1, 2)), (None, " ", None)], key=str
+    )
+    with open(os.path.join(folder, "d.csv"), "w", encoding="utf-8") as file:
+        file.write("name,at\nx,\n")
+    with pytest.raises(ValueError, match="QTD.Itens.*d.csv"):
+        read_csv_deliveries(spark, folder, schema, headers)
