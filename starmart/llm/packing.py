@@ -18,45 +18,25 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from starmart.llm.tokens import word_tokenizer
 from starmart.operators.keys import add_dense_key
 from starmart.session import ensure_checkpoint_dir
 
 SEQUENCE = 2048
-#: Distinct words whose ids a task remembers before it starts anew.
-_REMEMBERED = 1_000_000
-
-
-class _Words(dict):
-    """Token ids of white-space separated words, which the tokenizer never joins."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def ids(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self})
-        if len(self) + len(new) > _REMEMBERED:
-            self.clear()
-            new = list(set(words))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(encoded.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
 
 
 def _pieces(tokenizer_json: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(Tokenizer.from_str(tokenizer_json))
+        tokenizer = word_tokenizer(tokenizer_json, end_id)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(words.ids(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), length)):
-                    part = ids[start : start + length]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
-            if rows:
+            doc_ids = batch["doc_id"].to_pylist()
+            for first, tokens in tokenizer.encode(batch["text"]):
+                bounds, rows = tokens.bounds.tolist(), []
+                for doc_id, start, end in zip(doc_ids[first:], bounds, bounds[1:]):
+                    for piece, at in enumerate(range(start, end, length)):
+                        part = tokens.ids[at : min(at + length, end)]
+                        rows.append((doc_id, piece, at - start, len(part), zlib.crc32(part)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
