@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def slices(texts: pa.Array, size: int = 2 * PIECE) -> Iterator[pa.Array]:
+    """A column in runs of whole texts of about ``size`` bytes, so that only one run's hashes are in memory."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+    row = 0
+    while row < len(texts):
+        done = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield texts[row:stop]
+        row = stop
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a column end to end, and where each text begins and ends. Nulls are empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

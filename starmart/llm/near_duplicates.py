@@ -7,7 +7,7 @@ needs the smaller k of its two documents, and only counts shingles within the pr
 two sizes ask for.
 
 Copies with equal shingle sets are one node. To avoid all pairs of a large group, nodes are first
-compared only with a few nodes at each shingle; what that links is one group. Then nodes outside the
+compared only with a few nodes at each shingle, and only if small sketches of their sets look alike; what that links is one group. Then nodes outside the
 main group at a shingle try a few of its members, since one link is enough to join it. Only pairs across groups remain, and those are compared in full, so no link between groups is lost.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.hashing import mix, word_hashes
+from starmart.llm.hashing import mix, slices, word_hashes
 from starmart.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -32,6 +32,9 @@ COUNTERS = 1 << 15
 CANDIDATE_COST = 8
 #: Nodes that a node tries at each shingle before it is compared with all of other groups.
 TRIALS = 4
+#: Smallest shingles that a node is sketched by, and how similar a pair's sketches must look to be tried.
+SKETCH = 32
+PROMISING = 0.6
 #: Shingle sets that every task may hold when pairs are compared.
 BROADCAST_BYTES = 24 << 20
 #: Bits of the set that tells which nodes' shingles are needed; a full one only costs time.
@@ -40,6 +43,11 @@ NODE_BITS = 1 << 22
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, sorted. A text with fewer words has one shingle, a blank one none."""
+    for part in slices(texts):
+        yield from _shingle_sets(part, words)
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     hashes, bounds = word_hashes(texts)
     factors = mix(np.arange(1, words + 1, dtype=np.uint64))
     count = max(len(hashes) - words + 1, 0)
@@ -61,23 +69,24 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def _profile(words: int):
-    """Per document its set size and node; per task one more row with its shingle counts."""
+    """Per document its set size, node and sketch; per task one more row with its shingle counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, sketches = [], [], []
             for shingles in shingle_sets(batch["text"], words):
                 sizes.append(len(shingles))
+                sketches.append((shingles[:SKETCH] >> np.uint64(1)).view(np.int64))
                 nodes.append(_node(shingles))
                 counts += np.bincount((shingles >> np.uint64(49)).astype(np.int64), minlength=COUNTERS)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                "counts": pa.nulls(len(sizes), pa.list_(pa.int64())),
+                "sketch": pa.array(sketches, pa.list_(pa.int64())), "counts": pa.nulls(len(sizes), pa.list_(pa.int64())),
             })
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.nulls(1, pa.int64()), "n_shingles": pa.nulls(1, pa.int64()), "node": pa.nulls(1, pa.int64()),
-            "counts": pa.array([counts], pa.list_(pa.int64())),
+            "sketch": pa.nulls(1, pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int64())),
         })
 
     return run
@@ -168,6 +177,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> D
     return compared.filter(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b")
 
 
+def _promising(pairs: DataFrame, profile: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches look similar. It may miss a link, so it only serves for trials."""
+    sketches = profile.filter("node is not null").groupBy("node").agg(F.any_value("sketch").alias("sketch"))
+    left = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a"))
+    right = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("of_b"))
+    # The smallest shingles of the union are a fair sample of it.
+    sample = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, SKETCH)
+    both = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), "sample"))
+    compared = pairs.join(left, "a").join(right, "b").withColumn("sample", sample)
+    return compared.filter(both >= PROMISING * F.size("sample")).select("a", "b")
+
+
 def _candidates(meetings: DataFrame, percent: int, enough: bool = True) -> DataFrame:
     """Pairs that met at enough shingles, or at any if not ``enough``, and whose sizes allow the similarity.
 
@@ -233,7 +254,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, node long, counts array<long>"
+    schema = "doc_id long, n_shingles long, node long, sketch array<long>, counts array<long>"
     profile = texts.mapInArrow(_profile(words), schema).checkpoint()
     counted = profile.filter("counts is not null").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("n"))
     excess = np.zeros(COUNTERS, np.int64)
@@ -254,10 +275,10 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
         .checkpoint()
     )
     tried = _candidates(_with_few(shared, TRIALS), percent, enough=False)
-    links = _verified(tried, texts, percent, words).checkpoint()
+    links = _verified(_promising(tried, profile), texts, percent, words).checkpoint()
     groups = connected_components(links)
     tried = _candidates(_across_groups(shared, groups, TRIALS), percent, enough=False)
-    links = links.unionByName(_verified(tried, texts, percent, words)).checkpoint()
+    links = links.unionByName(_verified(_promising(tried, profile), texts, percent, words)).checkpoint()
     groups = connected_components(links)
     more = _verified(_candidates(_across_groups(shared, groups), percent), texts, percent, words)
     groups = connected_components(links.unionByName(more).checkpoint())
