@@ -13,6 +13,7 @@ main group at a shingle try a few of its members, since one link is enough to jo
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.hashing import mix, slices, word_hashes
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, shared_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -160,13 +161,21 @@ def _sets(words: int, needed: np.ndarray):
     return run
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder, which takes far less room than a checkpoint of them."""
+    path = f"{shared_dir(rows.sparkSession)}/near-duplicates-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough. Only the sets of nodes in pairs are built and moved."""
     pairs = pairs.checkpoint()
     bits = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.pmod("node", F.lit(NODE_BITS)).alias("bit")).distinct()
     needed = np.zeros(NODE_BITS, bool)
     needed[bits.toArrow().to_pandas()["bit"].to_numpy(int)] = True
-    sets = texts.mapInArrow(_sets(words, needed), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+    sets = texts.mapInArrow(_sets(words, needed), "node long, shingles array<long>").dropDuplicates(["node"])
+    sets = _written(sets)
     # Many pairs of few small sets would carry a set each through a shuffle; sets of known size can stay put.
     total = sets.agg(F.coalesce(F.sum(F.size("shingles") + 4), F.lit(0))).first()[0]
     if total * 8 <= BROADCAST_BYTES:
@@ -255,7 +264,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, node long, sketch array<long>, counts array<long>"
-    profile = texts.mapInArrow(_profile(words), schema).checkpoint()
+    profile = _written(texts.mapInArrow(_profile(words), schema))
     counted = profile.filter("counts is not null").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("n"))
     excess = np.zeros(COUNTERS, np.int64)
     for pos, n in counted.collect():
@@ -265,14 +274,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
 
     postings = texts.mapInArrow(_postings(words, percent, excess), "shingle long, node long, n long, matches long, place long")
     at_shingle = Window.partitionBy("shingle").orderBy("node")
-    shared = (
+    shared = _written(
         postings.withColumn("last", F.lag("node").over(at_shingle))
         .withColumn("next", F.lead("node").over(at_shingle))
         # Copies from other tasks repeat a node; only another node makes a shingle shared.
         .filter((F.col("node") != F.col("last")) | (F.col("node") != F.col("next")))
         .dropDuplicates(["shingle", "node"])
         .drop("last", "next")
-        .checkpoint()
     )
     tried = _candidates(_with_few(shared, TRIALS), percent, enough=False)
     links = _verified(_promising(tried, profile), texts, percent, words).checkpoint()
