@@ -33,10 +33,14 @@ BOILERPLATE = (
     "all rights reserved", "licensed under", "released under the", "privacy policy", "terms of use",
     "terms of service", "enable javascript", "uses cookies", "subscribe to our",
 )
-#: Symbols glued to word after word, or one shouted word after another.
-NOISE = r"(?:[#*$%&<>]{2,}(?:\s+|$)(?:[^\s#*$%&<>]+)?){3}|(?:\S+!!\s+){3}"
+#: Symbols glued to word after word, or one shouted word after another. Matches begin where a run or a word
+#: does and never give back what they took, so the time grows with the line, however long its words are.
+NOISE = (
+    r"(?<![#*$%&<>])(?:[#*$%&<>]{2,}+(?:\s++|$)(?:[^\s#*$%&<>]++)?+){3}"
+    r"|(?<!\S)(?:\S++(?<=\S!!)\s++){3}"
+)
 #: One word nine times in a row, which makes two equal windows of eight words.
-STUTTER = r"(?:^|\s)(\S+)(?:\s+\1){8}(?:\s|$)"
+STUTTER = r"(?:^|\s)(\S++)(?:\s++\1){8}(?:\s|$)"
 
 
 def _contains_any(text: Column, parts: Iterable[str]) -> Column:
