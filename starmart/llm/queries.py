@@ -36,8 +36,7 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that learns from two thirds of the labelled documents."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", held_out(F.col("doc_id"), 3, 1).alias("held_out"))
-    labels = _table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.fit(docs.filter(~F.col("held_out")), _table(spark, source_dir, "labels"))
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

@@ -122,13 +122,15 @@ def label_posteriors(votes: np.ndarray, insulting: np.ndarray, missed: float, ro
     return posterior
 
 
-def fit(labelled: DataFrame, max_rows: int = 6_000, features: int = 200) -> ToxicityModel:
-    """Learn from rows with ``text`` and ``toxic`` (0 or 1); rows where either is null are left out.
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, features: int = 200) -> ToxicityModel:
+    """Learn from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic`` 0 or 1); nulls are left out.
 
     At most about ``max_rows`` distinct texts, drawn by their hash, reach the driver, each as its
     distinct word stems and pattern flags; copies count once. Without a toxic row only the built-in lexicons count.
     """
-    rows = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic", F.xxhash64("text").alias("key"))
+    # The key is made before the join, so that counting moves no text and drawing only the texts drawn.
+    keyed = docs.filter("text is not null").select("doc_id", "text", F.xxhash64("text").alias("key"))
+    rows = keyed.join(labels.filter("toxic is not null").select("doc_id", "toxic"), "doc_id")
     share = min(1.0, max_rows / max(rows.select("toxic", "key").distinct().count(), 1))
     drawn = rows.filter(F.pmod("key", F.lit(1_000_003)) < share * 1_000_003).dropDuplicates(["toxic", "key"])
     stems_of = F.pandas_udf(_distinct_stems, "array<long>")
