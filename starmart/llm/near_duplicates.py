@@ -7,8 +7,10 @@ needs the smaller k of its two documents, and only counts shingles within the pr
 two sizes ask for.
 
 Copies with equal shingle sets are one node. To avoid all pairs of a large group, nodes are first
-compared only with a few nodes at each shingle, and only if small sketches of their sets look alike; what that links is one group. Then nodes outside the
-main group at a shingle try a few of its members, since one link is enough to join it. Only pairs across groups remain, and those are compared in full, so no link between groups is lost.
+compared only with a few nodes at each shingle; what that links is one group. Then nodes outside the
+main group at a shingle try a few of its members, since one link is enough to join it. Only pairs across
+groups remain, and all of those are compared, so no link between groups is lost. Before two sets are fetched,
+small bit maps of them are compared: every bit that differs stands for a shingle that only one of them has.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -33,9 +35,10 @@ COUNTERS = 1 << 15
 CANDIDATE_COST = 8
 #: Nodes that a node tries at each shingle before it is compared with all of other groups.
 TRIALS = 4
-#: Smallest shingles that a node is sketched by, and how similar a pair's sketches must look to be tried.
-SKETCH = 32
-PROMISING = 0.6
+#: Shingles of the corpus for each shard in which postings are searched for shared shingles: more text, more shards.
+SHARD_SHINGLES = 1 << 22
+#: A shingle that the counters show in so many more documents than usual is taken for shared without a search.
+HOT = 1_000
 #: Shingle sets that every task may hold when pairs are compared.
 BROADCAST_BYTES = 24 << 20
 #: Bits of the set that tells which nodes' shingles are needed; a full one only costs time.
@@ -69,32 +72,39 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None
 
 
+def _bit_map(shingles: np.ndarray) -> np.ndarray:
+    """The set as two to four bits per shingle, at least 64 and a power of two; a hash's last bits name its bit."""
+    bits = np.zeros(max(64, 2 << max(len(shingles) - 1, 0).bit_length()), bool)
+    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _profile(words: int):
-    """Per document its set size, node and sketch; per task one more row with its shingle counts."""
+    """Per document its set size, node and bit map; per task one more row with its shingle counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sizes, nodes, sketches = [], [], []
+            sizes, nodes, maps = [], [], []
             for shingles in shingle_sets(batch["text"], words):
                 sizes.append(len(shingles))
-                sketches.append((shingles[:SKETCH] >> np.uint64(1)).view(np.int64))
+                maps.append(_bit_map(shingles))
                 nodes.append(_node(shingles))
                 counts += np.bincount((shingles >> np.uint64(49)).astype(np.int64), minlength=COUNTERS)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                "sketch": pa.array(sketches, pa.list_(pa.int64())), "counts": pa.nulls(len(sizes), pa.list_(pa.int64())),
+                "bits": pa.array(maps, pa.list_(pa.int64())), "counts": pa.nulls(len(sizes), pa.list_(pa.int64())),
             })
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.nulls(1, pa.int64()), "n_shingles": pa.nulls(1, pa.int64()), "node": pa.nulls(1, pa.int64()),
-            "sketch": pa.nulls(1, pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int64())),
+            "bits": pa.nulls(1, pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int64())),
         })
 
     return run
 
 
-def _prefix(shingles: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """A set's prefix in the global order, and how many of its shingles a partner must share."""
+def _prefix(shingles: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """A set's prefix in the global order, which of it is hot, and how many of its shingles a partner must share."""
     n = len(shingles)
     overlap = -(-percent * n // 100)
     longest = n - overlap + max(overlap // 8, 1)
@@ -107,51 +117,112 @@ def _prefix(shingles: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.
     partners = np.cumsum(others[order] + 1)[n - overlap :]
     matches = np.arange(1, len(partners) + 1)
     best = int(np.argmin(partners * (1 + CANDIDATE_COST / matches)))
-    return keys[order[: n - overlap + best + 1]].view(np.int64), best + 1
+    prefix = order[: n - overlap + best + 1]
+    return keys[prefix], others[prefix] > HOT, best + 1
+
+
+_POSTINGS = "shard int, keys binary, places binary, far binary, times binary, nodes binary, sizes binary, matches binary"
 
 
-def _postings(words: int, percent: int, excess: np.ndarray):
-    """(shingle, node, n, matches, place) for every prefix shingle, once per node and task.
+def _postings(words: int, percent: int, excess: np.ndarray, shards: int):
+    """The prefix shingles of every node, once per task, packed by shard.
 
-    ``place`` is the shingle's place in its set's global order, from 1.
+    A shard has all postings of its shingles, so it can tell which are shared. Those of hot shingles
+    would fill it; they go to further shards by their node.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
-            prefixes, nodes, sizes, matches = [], [], [], []
+            prefixes, hot, nodes, held = [], [], [], 0
             for shingles in shingle_sets(batch["text"], words):
                 node = _node(shingles)
                 if node is None or node in known:
                     continue
                 known.add(node)
-                prefix, least = _prefix(shingles, excess, percent)
+                prefix, frequent, least = _prefix(shingles, excess, percent)
                 prefixes.append(prefix)
-                nodes.append(node)
-                sizes.append(len(shingles))
-                matches.append(least)
+                hot.append(frequent)
+                nodes.append((node, len(shingles), least))
+                held += len(prefix)
+                if held > 1 << 20:
+                    yield _packed(prefixes, hot, nodes, shards)
+                    prefixes, hot, nodes, held = [], [], [], 0
             if nodes:
-                times = [len(p) for p in prefixes]
-                table = pa.table({
-                    "shingle": np.concatenate(prefixes), "node": np.repeat(np.array(nodes, np.int64), times),
-                    "n": np.repeat(np.array(sizes, np.int64), times), "matches": np.repeat(np.array(matches, np.int64), times),
-                    "place": np.concatenate([np.arange(1, n + 1) for n in times]),
-                })
-                yield from table.to_batches(max_chunksize=100_000)
+                yield _packed(prefixes, hot, nodes, shards)
+
+    return run
+
+
+def _packed(prefixes: list[np.ndarray], hot: list[np.ndarray], nodes: list[tuple[int, int, int]], shards: int) -> pa.RecordBatch:
+    """A row per shard: its shingles and their places in their sets' order, from 1, then its nodes and their number of shingles there."""
+    keys, frequent = np.concatenate(prefixes), np.concatenate(hot)
+    node, size, least = (np.array(column, np.int64) for column in zip(*nodes))
+    owner = np.repeat(np.arange(len(nodes)), [len(p) for p in prefixes])
+    place = np.concatenate([np.arange(1, len(p) + 1) for p in prefixes])
+    home = keys % np.uint64(shards)
+    # Two shingles of a shard with the same 32 bits count as one, which can only add pairs to compare.
+    keys = home << np.uint64(32) | keys >> np.uint64(25) & np.uint64(0xFFFFFFFF)
+    shard = np.where(frequent, shards + node[owner] % shards, home.astype(np.int64))
+    order = np.argsort(shard, kind="stable")
+    keys, owner, place, shard = keys[order], owner[order], place[order], shard[order]
+    runs = np.flatnonzero(np.append(True, (shard[1:] != shard[:-1]) | (owner[1:] != owner[:-1])))
+    times, owner = np.diff(np.append(runs, len(keys))), owner[runs]
+    found, first = np.unique(shard, return_index=True)
+    cuts = np.append(first, len(keys))
+    run_cuts = np.searchsorted(runs, cuts)
+    per_key = {"places": (place & 0xFFFF).astype("<u2"), "far": (place >> 16).astype("<u2")}
+    per_node = {"times": times.astype("<u4"), "nodes": node[owner], "sizes": size[owner].astype("<u4"), "matches": least[owner].astype("<u4")}
+    columns = {"shard": pa.array(found, pa.int32()), "keys": pa.array(
+        [keys[a:b].astype("<u8" if k >= shards else "<u4").tobytes() for k, a, b in zip(found, cuts[:-1], cuts[1:])], pa.binary()
+    )}
+    for ends, of in ((cuts, per_key), (run_cuts, per_node)):
+        for name, values in of.items():
+            columns[name] = pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _shared(shards: int):
+    """(shingle, node, n, matches, place) of a shard's shingles that several nodes have, once per node."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        def column(name: str, kind: str) -> np.ndarray:
+            return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+        shard = rows["shard"][0].as_py()
+        is_hot = shard >= shards
+        keys = column("keys", "<u8").view(np.int64) if is_hot else shard << 32 | column("keys", "<u4").astype(np.int64)
+        times = column("times", "<u4")
+        node = np.repeat(column("nodes", "<i8"), times)
+        order = np.lexsort((node, keys))
+        keys, node = keys[order], node[order]
+        new_key = np.append(True, keys[1:] != keys[:-1])
+        # Copies from other tasks repeat a node; only another node makes a shingle shared.
+        once = np.flatnonzero(new_key | np.append(True, node[1:] != node[:-1]))
+        alone = new_key[once] & np.append(new_key[once][1:], True)
+        kept = once if is_hot else once[~alone]
+        at = order[kept]
+        return pa.table({
+            "shingle": keys[kept], "node": node[kept],
+            "n": np.repeat(column("sizes", "<u4"), times)[at].astype(np.int64),
+            "matches": np.repeat(column("matches", "<u4"), times)[at].astype(np.int64),
+            "place": column("places", "<u2")[at].astype(np.int64) | column("far", "<u2")[at].astype(np.int64) << 16,
+        })
 
     return run
 
 
 def _sets(words: int, needed: np.ndarray):
-    """(node, shingles) of the nodes whose bit is set, once per node and task."""
+    """(node, shingles) of the documents whose bit is set, once per node and task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
             found = {}
-            for shingles in shingle_sets(batch["text"], words):
+            ids = batch["doc_id"].fill_null(0).to_numpy()
+            for shingles in shingle_sets(batch["text"].filter(pa.array(needed[ids % NODE_BITS])), words):
                 node = _node(shingles)
-                if node is not None and node not in known and needed[node % NODE_BITS]:
+                if node is not None and node not in known:
                     known.add(node)
                     found[node] = shingles.view(np.int64)
             yield pa.RecordBatch.from_pydict({
@@ -168,14 +239,15 @@ def _written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough. Only the sets of nodes in pairs are built and moved."""
-    pairs = pairs.checkpoint()
-    bits = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.pmod("node", F.lit(NODE_BITS)).alias("bit")).distinct()
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough. Only the sets of nodes in possible pairs are built and moved."""
+    pairs = _possible(pairs, nodes, percent).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    firsts = nodes.select("node", "first").join(wanted, "node").select("node", F.pmod("first", F.lit(NODE_BITS)).alias("bit"))
     needed = np.zeros(NODE_BITS, bool)
-    needed[bits.toArrow().to_pandas()["bit"].to_numpy(int)] = True
-    sets = texts.mapInArrow(_sets(words, needed), "node long, shingles array<long>").dropDuplicates(["node"])
-    sets = _written(sets)
+    needed[firsts.select("bit").distinct().toArrow()["bit"].to_numpy().astype(int)] = True
+    sets = texts.mapInArrow(_sets(words, needed), "node long, shingles array<long>").join(wanted, "node", "left_semi")
+    sets = _written(sets.dropDuplicates(["node"]))
     # Many pairs of few small sets would carry a set each through a shuffle; sets of known size can stay put.
     total = sets.agg(F.coalesce(F.sum(F.size("shingles") + 4), F.lit(0))).first()[0]
     if total * 8 <= BROADCAST_BYTES:
@@ -186,16 +258,28 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> D
     return compared.filter(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b")
 
 
-def _promising(pairs: DataFrame, profile: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sketches look similar. It may miss a link, so it only serves for trials."""
-    sketches = profile.filter("node is not null").groupBy("node").agg(F.any_value("sketch").alias("sketch"))
-    left = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a"))
-    right = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("of_b"))
-    # The smallest shingles of the union are a fair sample of it.
-    sample = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, SKETCH)
-    both = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), "sample"))
-    compared = pairs.join(left, "a").join(right, "b").withColumn("sample", sample)
-    return compared.filter(both >= PROMISING * F.size("sample")).select("a", "b")
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bit maps allow the similarity; a pair that has it always stays.
+
+    Similar sets of sizes n and m differ in at most ``(100 - percent) * (n + m) / (100 + percent)``
+    shingles, and their maps in no more bits than that.
+    """
+    left = nodes.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("of_a"))
+    right = nodes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("of_b"))
+
+    def folded(bits: str, other: str) -> Column:
+        """The map in the size of the other, if that is half of its own; null if it is even smaller."""
+        half = F.size(other)
+        halves = F.slice(bits, 1, half), F.slice(bits, half + 1, half)
+        fold = F.when(F.size(bits) == 2 * half, F.zip_with(*halves, lambda x, y: x.bitwiseOR(y)))
+        return F.when(F.size(bits) <= half, F.col(bits)).otherwise(fold)
+
+    differing = F.coalesce(F.aggregate(
+        F.zip_with(folded("of_a", "of_b"), folded("of_b", "of_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0), lambda total, n: total + n,
+    ), F.lit(0))
+    spare = (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(left, "a").join(right, "b").filter((100 + percent) * differing <= spare).select("a", "b")
 
 
 def _candidates(meetings: DataFrame, percent: int, enough: bool = True) -> DataFrame:
@@ -233,17 +317,23 @@ def _with_few(shared: DataFrame, trials: int) -> DataFrame:
     return seekers.join(_few(shared, trials), "shingle").filter("x.node != y.node").select("x", "y")
 
 
-def _across_groups(shared: DataFrame, groups: DataFrame, trials: int | None = None) -> DataFrame:
-    """Meetings of nodes from different groups.
-
-    At each shingle, the group with most nodes there is the main one. Its nodes never look for
-    partners; all others do, so a large group costs only its strangers times its size. With ``trials``,
-    they meet only so many members of the main group, which are the same ones at most shingles.
-    """
+def _mixed(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of shingles at which several groups meet, with their group and the main one: that with most nodes there."""
+    if groups.count() * 16 <= BROADCAST_BYTES:
+        groups = F.broadcast(groups)
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = grouped.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
-    mixed = grouped.join(main.filter("groups > 1"), "shingle")
+    return _written(grouped.join(main.filter("groups > 1").drop("groups"), "shingle"))
+
+
+def _across_groups(mixed: DataFrame, trials: int | None = None) -> DataFrame:
+    """Meetings of nodes from different groups.
+
+    The nodes of a shingle's main group never look for partners; all others do, so a large group costs
+    only its strangers times its size. With ``trials``, they meet only so many members of the main
+    group, which are the same ones at most shingles.
+    """
     entry = F.struct("node", "n", "matches", "place")
     seekers = mixed.filter("component != main").select("shingle", entry.alias("x"), F.col("component").alias("of_x"))
     if trials:
@@ -263,33 +353,31 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, node long, sketch array<long>, counts array<long>"
+    schema = "doc_id long, n_shingles long, node long, bits array<long>, counts array<long>"
     profile = _written(texts.mapInArrow(_profile(words), schema))
     counted = profile.filter("counts is not null").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("n"))
     excess = np.zeros(COUNTERS, np.int64)
     for pos, n in counted.collect():
         excess[pos] = n
-    usual = excess.mean()
+    usual, shards = excess.mean(), int(excess.sum()) // SHARD_SHINGLES + 1
     excess = np.maximum(excess - usual - 4 * np.sqrt(usual), 0).astype(np.int64)
 
-    postings = texts.mapInArrow(_postings(words, percent, excess), "shingle long, node long, n long, matches long, place long")
-    at_shingle = Window.partitionBy("shingle").orderBy("node")
-    shared = _written(
-        postings.withColumn("last", F.lag("node").over(at_shingle))
-        .withColumn("next", F.lead("node").over(at_shingle))
-        # Copies from other tasks repeat a node; only another node makes a shingle shared.
-        .filter((F.col("node") != F.col("last")) | (F.col("node") != F.col("next")))
-        .dropDuplicates(["shingle", "node"])
-        .drop("last", "next")
-    )
-    tried = _candidates(_with_few(shared, TRIALS), percent, enough=False)
-    links = _verified(_promising(tried, profile), texts, percent, words).checkpoint()
-    groups = connected_components(links)
-    tried = _candidates(_across_groups(shared, groups, TRIALS), percent, enough=False)
-    links = links.unionByName(_verified(_promising(tried, profile), texts, percent, words)).checkpoint()
-    groups = connected_components(links)
-    more = _verified(_candidates(_across_groups(shared, groups), percent), texts, percent, words)
-    groups = connected_components(links.unionByName(more).checkpoint())
+    postings = texts.mapInArrow(_postings(words, percent, excess, shards), _POSTINGS)
+    shared = _written(postings.groupBy("shard").applyInArrow(
+        _shared(shards), "shingle long, node long, n long, matches long, place long"
+    ))
+    nodes = _written(profile.filter("node is not null").groupBy("node").agg(
+        F.any_value("n_shingles").alias("n"), F.any_value("bits").alias("bits"), F.coalesce(F.min("doc_id"), F.lit(0)).alias("first")
+    ))
+
+    def linked(meetings: DataFrame, enough: bool) -> DataFrame:
+        return _verified(_candidates(meetings, percent, enough), nodes, texts, percent, words).checkpoint()
+
+    links = linked(_with_few(shared, TRIALS), enough=False)
+    mixed = _mixed(shared, _written(connected_components(links)))
+    links = links.unionByName(linked(_across_groups(mixed, TRIALS), enough=False))
+    mixed = _mixed(mixed.drop("component", "main"), _written(connected_components(links)))
+    groups = connected_components(links.unionByName(linked(_across_groups(mixed), enough=True)))
 
     placed = profile.filter("counts is null").join(groups, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
