@@ -16,7 +16,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _VALUES[65:91] = _VALUES[97:123]
 #: Texts are hashed in pieces of about this many bytes, however long they are.
-PIECE = 1 << 20
+PIECE = 1 << 19
 
 
 def mix(h: np.ndarray) -> np.ndarray:

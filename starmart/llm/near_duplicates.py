@@ -145,7 +145,7 @@ def _postings(words: int, percent: int, excess: np.ndarray, shards: int):
                 hot.append(frequent)
                 nodes.append((node, len(shingles), least))
                 held += len(prefix)
-                if held > 1 << 20:
+                if held > 1 << 18:
                     yield _packed(prefixes, hot, nodes, shards)
                     prefixes, hot, nodes, held = [], [], [], 0
             if nodes:
