@@ -19,3 +19,8 @@ def below_first_maximum(df) -> str:
 @pytest.mark.parametrize("job", ["audit_channel_label_present", "audit_negative_lags", "audit_order_date_range", "audit_row_counts"])
 def test_snapshots_are_shuffled_before_they_are_sorted(spark, data_dir, job):
     assert "Exchange hashpartitioning(order_no" in below_first_maximum(getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_current_values_are_checked_after_the_shuffle(spark, data_dir):
+    orders = read_raw(spark, os.path.join(data_dir, "sf0.001")).order_extract
+    assert "Exchange hashpartitioning(order_no" in below_first_maximum(audits.flag_unparseable_values(fact.current_order_snapshots(orders)))
