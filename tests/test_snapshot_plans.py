@@ -16,7 +16,7 @@ def below_first_maximum(df) -> str:
     return plan.split("partial_max(struct(extracted_at", 1)[1].split("FileScan")[0]
 
 
-@pytest.mark.parametrize("job", ["audit_channel_label_present", "audit_negative_lags", "audit_order_date_range", "audit_row_counts"])
+@pytest.mark.parametrize("job", ["audit_channel_label_present", "audit_negative_lags", "audit_order_date_range", "audit_row_counts", "join_date_roles"])
 def test_snapshots_are_shuffled_before_they_are_sorted(spark, data_dir, job):
     assert "Exchange hashpartitioning(order_no" in below_first_maximum(getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001")))
 
