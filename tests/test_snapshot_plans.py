@@ -24,3 +24,15 @@ def test_snapshots_are_shuffled_before_they_are_sorted(spark, data_dir, job):
 def test_current_values_are_checked_after_the_shuffle(spark, data_dir):
     orders = read_raw(spark, os.path.join(data_dir, "sf0.001")).order_extract
     assert "Exchange hashpartitioning(order_no" in below_first_maximum(audits.flag_unparseable_values(fact.current_order_snapshots(orders)))
+
+
+def test_only_order_numbers_are_moved_to_number_orders(spark, data_dir, monkeypatch):
+    raw = read_raw(spark, os.path.join(data_dir, "sf0.001"))
+    dims = dimensions.build_store_dim(raw.store_registry), dimensions.build_category_dim(raw.order_extract)
+    moved, number = [], fact.add_dense_key
+    monkeypatch.setattr(fact, "add_dense_key", lambda df, *a, **b: moved.append(df.columns) or number(df, *a, **b))
+    # An order without a number, made up for the test, comes first.
+    orders = raw.order_extract.unionByName(raw.order_extract.limit(1).withColumn("order_no", F.lit(None).cast("string")))
+    rows = fact.build_order_fact(orders, raw.store_alias, *dims).select("numero_pedido", "sk_pedido").collect()
+    assert moved == [["order_no"]]
+    assert [r.sk_pedido for r in sorted(rows, key=lambda r: r.numero_pedido or "")] == list(range(1, len(rows) + 1))
