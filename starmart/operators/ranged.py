@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +63,14 @@ class RangedTable:
         return F.concat(F.lit("r-"), F.regexp_replace(shared, "[^A-Za-z0-9]", "_"))
 
     def commit(
-        self, rows: DataFrame | None, range_of: Column, batches: Iterable[str], notes: Mapping[str, str], measures: Mapping[str, Column]
+        self, rows: DataFrame | None, range_of: Column, batches: Iterable[str], notes: Mapping[str, str], measures: Mapping[str, Column],
+        finish: Callable[[DataFrame], DataFrame] = lambda placed: placed,
     ) -> None:
-        """Put ``rows`` in place of all ranges that they lie in, and record the batches as applied."""
+        """Put ``rows`` in place of all ranges that they lie in, and record the batches as applied.
+
+        ``finish`` works on the rows where they are written, with their range in the column ``range``, so that
+        what it adds is not shuffled. It must leave the rows in their partitions.
+        """
         last = self.last_commit()
         number = 1 if last is None else last.commit + 1
         entries = [(number, sorted(batches), dict(notes), None, None, None)]
@@ -73,8 +78,9 @@ class RangedTable:
             folder = os.path.join(self.root, f"rows-{number:08d}-{uuid.uuid4().hex[:8]}")
             # A stated number of tasks, since adaptive execution would let one task write many small ranges in turn.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows.withColumn("range", range_of).repartition(tasks, "range").write.partitionBy("range").parquet(folder)
-            schema = StructType([*rows.schema.fields, StructField("range", StringType())])
+            placed = finish(rows.withColumn("range", range_of).repartition(tasks, "range"))
+            placed.write.partitionBy("range").parquet(folder)
+            schema = StructType([*placed.drop("range").schema.fields, StructField("range", StringType())])
             written = self.spark.read.schema(schema).parquet(folder).groupBy("range").agg(*[c.alias(n) for n, c in measures.items()])
             entries += [(number, None, None, r.range, folder, {n: r[n] for n in measures}) for r in written.collect()]
         self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(self.log_path)

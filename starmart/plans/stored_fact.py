@@ -1,9 +1,9 @@
 """The order fact as a stored table that batches of order snapshots are merged into.
 
 Each row holds the fact's columns and the snapshot they come from, so a merge can tell whether a newer snapshot
-has arrived and derives the fact's columns only for orders that changed. A batch reads and writes only the
-ranges of order numbers that it changes. The counts of data gaps are kept per range, so they stay current
-without a pass over the fact.
+has arrived. A batch reads and writes only the ranges of order numbers that it changes. Only snapshots are
+shuffled, once for each write; the fact's columns are derived where the rows are written. The counts of data
+gaps are kept per range, so they stay current without a pass over the fact.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.keys import add_dense_key
-from starmart.operators.lookup import known_rows
+from starmart.operators.lookup import fits_broadcast, known_rows
 from starmart.operators.ranged import RangedTable
 from starmart.operators.snapshots import version_of
 from starmart.plans import cleansing, fact, schemas
@@ -39,6 +39,12 @@ def _distinct(rows: DataFrame, value: F.Column) -> list[str]:
     return [r[0] for r in rows.select(value).distinct().collect()]
 
 
+def _latest(snapshots: DataFrame, *keys: str) -> DataFrame:
+    """The latest of each order's snapshots, all of which hold the order's key."""
+    latest = snapshots.groupBy(*keys).agg(F.max(_version()).alias("latest"), F.max("sk_pedido").alias("sk_pedido"))
+    return latest.select(*keys, "latest.*", "sk_pedido")
+
+
 class StoredFact:
     """The fact under ``root``, with the dimensions and aliases by which its keys are found."""
 
@@ -46,6 +52,7 @@ class StoredFact:
         self.spark, self.table = spark, RangedTable(spark, root, "order_no")
         self.lookups = (store_alias, dim_loja, dim_categoria)
         tables = (cleansing.alias_table(store_alias), cleansing.store_lookup_table(dim_loja), cleansing.category_lookup_table(dim_categoria))
+        self.small_lookups = all(map(fits_broadcast, tables, (None, known_rows(dim_loja), known_rows(dim_categoria))))
         sums = [t.agg(F.sum(row_hash(*t.columns).cast("decimal(38,0)"))).first()[0] for t in tables]
         #: Changes whenever some name may be given another key than before.
         self.lookup_state = " ".join(map(str, sums))
@@ -66,7 +73,7 @@ class StoredFact:
         A stored snapshot gives way only to a later one, or among equally late ones to the greater. Orders keep
         their key; new ones are numbered on from the greatest, by first batch, then order number.
         """
-        latest = rows.groupBy("order_no").agg(
+        latest = rows.repartition("order_no").groupBy("order_no").agg(
             F.max(_version()).alias("latest"), F.min(F.col(batch_col) if batch_col else F.lit("")).alias("first_batch")
         )
         last = self.refresh_keys()
@@ -74,29 +81,35 @@ class StoredFact:
             keyed, added = self._with_keys(latest.withColumn("sk_pedido", F.lit(None).cast("long")), 1)
             # From 50 to 500 ranges, until these reach their greatest size.
             digits = min(len(str(added // 50)) - 1, _MOST_DIGITS)
-            self._commit(self._derive(keyed), digits, added, batches)
+            self._commit(keyed, digits, added, batches)
             return added > 0
 
         digits, last_key = int(last.notes["digits"]), int(last.notes["last_key"])
         range_of = self.table.range_of(digits)
-        known = self._stored(_distinct(rows, range_of)).select("order_no", "sk_pedido", _version().alias("stored"))
+        stored = self._stored(_distinct(rows, range_of))
+        # Times and hashes tell almost always which snapshots are new, so that whole stored rows need not be shuffled.
+        known = stored.select("order_no", "sk_pedido", F.col("extracted_at").alias("stored_at"), row_hash(*SNAPSHOT).alias("stored_hash"))
         ensure_checkpoint_dir(self.spark)
-        news = latest.join(known, "order_no", "left").where("stored IS NULL OR latest > stored").drop("stored").checkpoint()
+        compared = latest.join(known, "order_no", "left").withColumn("tied", F.col("latest.extracted_at") == F.col("stored_at"))
+        changed = row_hash("order_no", *[f"latest.{c}" for c in SNAPSHOT if c != "order_no"]) != F.col("stored_hash")
+        news = compared.where(F.expr("stored_at IS NULL OR latest.extracted_at > stored_at") | (F.col("tied") & changed)).checkpoint()
+        tied = news.where("tied").select("order_no", "latest")
+        if not tied.isEmpty():
+            lesser = tied.join(stored.select("order_no", _version().alias("stored")), "order_no").where("latest <= stored")
+            news = news.join(lesser.select("order_no"), "order_no", "left_anti")
         touched = _distinct(news, range_of)
         if not touched:
             self._commit(None, digits, last_key, batches)
             return False
         keyed, added = self._with_keys(news, last_key + 1)
-        kept = self._stored(touched).join(news.select("order_no"), "order_no", "left_anti")
-        self._commit(kept.unionByName(self._derive(keyed)), digits, last_key + added, batches)
+        self._commit(self._stored(touched).select(*SNAPSHOT, "sk_pedido").unionByName(keyed), digits, last_key + added, batches)
         return True
 
     def refresh_keys(self) -> Row | None:
         """Derive the whole fact anew if stores, categories or aliases changed since the last commit, which is returned."""
         last = self.table.last_commit()
         if last is not None and last.notes["lookups"] != self.lookup_state:
-            rows = self._derive(self._stored(None).select(*SNAPSHOT, "sk_pedido"))
-            self._commit(rows, int(last.notes["digits"]), int(last.notes["last_key"]), [])
+            self._commit(self._stored(None).select(*SNAPSHOT, "sk_pedido"), int(last.notes["digits"]), int(last.notes["last_key"]), [])
         return last
 
     def _stored(self, ranges: list[str] | None) -> DataFrame:
@@ -111,12 +124,20 @@ class StoredFact:
         joined = orders.join(keys.select("order_no", "new_key"), "order_no", "left")
         return joined.select("order_no", "latest.*", F.coalesce("sk_pedido", "new_key").alias("sk_pedido")), known_rows(keys)
 
-    def _commit(self, rows: DataFrame | None, digits: int, last_key: int, batches: list[str]) -> None:
+    def _commit(self, snapshots: DataFrame | None, digits: int, last_key: int, batches: list[str]) -> None:
+        """Write the latest of each order's keyed snapshots, with the fact's columns, in place of the ranges that they lie in."""
         notes = {"digits": str(digits), "last_key": str(last_key), "lookups": self.lookup_state}
         gaps = {f"gap{i}": F.count_if(condition) for i, (_, condition) in enumerate(gap_checks())}
-        self.table.commit(rows, self.table.range_of(digits), batches, notes, gaps)
+        if snapshots is not None and not self.small_lookups:
+            # Large lookup tables are joined by a shuffle, which has to come before the rows are placed.
+            snapshots = self._derive(_latest(snapshots, "order_no"))
+            self.table.commit(snapshots, self.table.range_of(digits), batches, notes, gaps)
+            return
+        self.table.commit(
+            snapshots, self.table.range_of(digits), batches, notes, gaps, lambda placed: self._derive(_latest(placed, "range", "order_no"), "range")
+        )
 
-    def _derive(self, snapshots: DataFrame) -> DataFrame:
+    def _derive(self, snapshots: DataFrame, *keep: str) -> DataFrame:
         """The fact's columns beside the snapshots and their order keys."""
-        rows = fact.order_rows(snapshots, *self.lookups, keep=[*SNAPSHOT, "sk_pedido"])
-        return rows.select(*FACT, *SNAPSHOT)
+        rows = fact.order_rows(snapshots, *self.lookups, keep=[*SNAPSHOT, "sk_pedido", *keep])
+        return rows.select(*FACT, *SNAPSHOT, *keep)

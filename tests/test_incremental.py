@@ -217,3 +217,12 @@ def test_counts_survive_a_stop_between_merge_and_publishing(spark, stored, scrat
         stored, order_stream(spark, folder), os.path.join(scratch, "run"), lambda: published.append([r.quantidade for r in stored.gap_counts().collect()])
     )
     assert published == [[3, 3, 3, 1]] and stored.read().count() == 3
+
+
+def test_only_snapshots_and_keys_are_shuffled_to_their_ranges(spark, stored, monkeypatch):
+    placed, commit = [], stored.table.commit
+    monkeypatch.setattr(stored.table, "commit", lambda rows, *a, **b: placed.append(set(rows.columns)) or commit(rows, *a, **b))
+    stored.merge(snapshots(spark, (1, 1, {"net_value": "5"}), (2, 1, {})), ["a"])
+    stored.merge(snapshots(spark, (1, 2, {"net_value": "6"}), (3, 2, {})), ["b"])
+    assert placed == [{*incremental.ORDER_COLUMNS, "sk_pedido"}] * 2
+    assert sorted(stored.read().select("numero_pedido", "sk_pedido", "vl_liquido").collect()) == [("PD000001", 1, 6), ("PD000002", 2, None), ("PD000003", 3, None)]
