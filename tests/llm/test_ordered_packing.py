@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -70,6 +71,18 @@ def test_ids_equal_the_tokenizers(tokenizer, monkeypatch, size):
     assert got == [[*made.encode(t or "", add_special_tokens=False).ids, 2] for t in TEXTS]
 
 
+def test_remembered_words_take_little_memory(tokenizer):
+    fast = tokens.WordTokenizer(open(tokenizer, encoding="utf-8").read(), 2)
+    texts = pa.array([" ".join(f"word{i}" for i in range(at, at + 10_000)) for at in range(0, 100_000, 10_000)])
+    tracemalloc.start()
+    for _ in fast.encode(texts):
+        pass
+    del _
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 100 * 100_000
+
+
 def test_every_token_lies_in_one_sequence_and_little_is_padded(spark, tokenizer):
     made = Tokenizer.from_file(tokenizer)
     ids = {i: [*made.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(TEXTS)}
